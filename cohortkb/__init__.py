@@ -8,4 +8,11 @@ Three workloads, all expressed as DataFrame / MLlib / Structured Streaming plans
   generation, fallbacks, audit trail), in batch and as a stream.
 """
 
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
 __version__ = "0.1.0"
+
+# Python functions shipped to executors (chunking, reranking, counting) are serialised with
+# their code, so executors need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -75,7 +75,7 @@ def render_template(template: str, values: dict[str, Column] | None = None) -> C
                 raise ValueError(f"unsupported format '{spec}' for field '{name}'")
             decimals = int(spec[1:-1])
             pattern = "0." + "0" * decimals if decimals else "0"
-            text = F.format_number(col.cast("double"), pattern)
+            text = F.call_function("format_number", col.cast("double"), F.lit(pattern))
         else:
             text = col.cast("string")
         parts.append(F.coalesce(text, F.lit(NULL_TEXT)))
