@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,7 @@ def scan_files(
         .option("pathGlobFilter", f"*{suffix}")
         .load(root)
     )
-    key = root.rstrip("/")
-    if "://" in key:
-        key = key.split("://", 1)[1]
+    key = urlparse(root).path.rstrip("/")
     relative = F.expr(f"substring(path, instr(path, '{key}/') + {len(key) + 1})")
     files = files.select(relative.alias("path"), "length", "content")
     if first_only:
