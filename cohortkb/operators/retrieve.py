@@ -103,13 +103,13 @@ def nearest_candidates(
     q_rep = queries.select(
         F.col(query_key).alias("qid"),
         F.col("embedding"),
-        F.pmod(F.xxhash64(query_key), F.lit(q_blocks)).alias("qb"),
+        F.pmod(F.xxhash64(query_key), F.lit(q_blocks)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1))).alias("db"),
     )
     d_rep = index.select(
         F.col(doc_key).alias("doc_id"),
         F.col("embedding"),
-        F.pmod(F.xxhash64(doc_key), F.lit(d_blocks)).alias("db"),
+        F.pmod(F.xxhash64(doc_key), F.lit(d_blocks)).cast("int").alias("db"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
     )
     sub_rows = config.score_rows
