@@ -113,6 +113,12 @@ def nearest_candidates(
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
     )
     sub_rows = config.score_rows
+    # One partition per block pair (bounded by the number of pairs): an explicit count keeps
+    # adaptive execution from merging the scoring into a few tasks, and both sides share the
+    # partitioning, so the co-group needs no further shuffle.
+    n_parts = q_blocks * d_blocks
+    q_rep = q_rep.repartition(n_parts, "qb", "db")
+    d_rep = d_rep.repartition(n_parts, "qb", "db")
 
     def score_block(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         return _top_k_block(q, d, k, sub_rows)

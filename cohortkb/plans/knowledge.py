@@ -27,6 +27,7 @@ from cohortkb.operators.documents import (
 )
 from cohortkb.operators.embed import check_uniform, embed_text
 from cohortkb.operators.stats import corpus_counts, summary_stats
+from cohortkb.session import spread
 from cohortkb.sources.files import extract_pages
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,8 @@ def article_pages(files: DataFrame, suffix: str = ARTICLE_SUFFIX) -> DataFrame:
 
 
 def article_chunks(files: DataFrame) -> DataFrame:
-    """Chunks of every readable article page."""
-    return chunk_text(article_pages(files))
+    """Chunks of every readable article page; pages are spread over all cores first."""
+    return chunk_text(spread(article_pages(files), "source", "page"))
 
 
 def build_corpus(files: DataFrame | None, cases: DataFrame | None) -> DataFrame | None:
@@ -58,8 +59,11 @@ def build_corpus(files: DataFrame | None, cases: DataFrame | None) -> DataFrame
 
 
 def embed_corpus(corpus: DataFrame) -> DataFrame:
-    """Index rows: the corpus with the built-in embedding and the embedder's name."""
-    return embed_text(corpus).select(*INDEX_COLUMNS)
+    """Index rows: the corpus with the built-in embedding and the embedder's name.
+
+    Documents are spread over all cores by doc_id first, since embedding is the costly step.
+    """
+    return embed_text(spread(corpus, "doc_id")).select(*INDEX_COLUMNS)
 
 
 # ---------------------------------------------------------------- versioned storage
@@ -89,19 +93,21 @@ def read_index(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(version) if version else None
 
 
-def write_index(index: DataFrame, root: str) -> str:
+def write_index(index: DataFrame, root: str) -> str | None:
     """Write a complete new version, check it, then publish it; returns the version path.
 
-    Fails, publishing nothing, when embedding lengths differ or more than one embedder
+    The index is computed once, by the write; the checks read the written version (one
+    aggregation). Nothing is published, and None is returned, when the index is empty; the
+    job fails, publishing nothing, when embedding lengths differ or more than one embedder
     name occurs. The previous version stays readable throughout.
     """
     spark = index.sparkSession
     version_id = uuid.uuid4().hex
     target = f"{root.rstrip('/')}/versions/{version_id}"
-    check_uniform(index)
     index.select(*INDEX_COLUMNS).write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)
-    check_uniform(written)
+    if check_uniform(written) == (0, ""):
+        return None
     fs, _, jvm = _fs(spark, root)
     marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_commits/{time.time_ns():020d}__{version_id}")
     fs.create(marker, False).close()
@@ -123,10 +129,10 @@ def build_knowledge_base(
     if root is None:
         counts = {r["kind"]: r["n"] for r in corpus_counts(corpus).collect()}
         return index, counts
-    if index.isEmpty():
-        log.info("empty corpus: nothing written")
-        return None, {"all": 0}
     version = write_index(index, root)
+    if version is None:
+        log.info("empty corpus: nothing published")
+        return None, {"all": 0}
     stored = spark.read.parquet(version)
     counts = {r["kind"]: r["n"] for r in corpus_counts(stored).collect()}
     log.info("documents by kind: %s", counts)
@@ -164,6 +170,8 @@ def refresh_knowledge_base(
     fresh = embed_corpus(joined.filter(~same).select(*CORPUS_COLUMNS))
     index = kept.unionByName(fresh)
     version = write_index(index, root)
+    if version is None:
+        return previous, {"added": 0, "changed": 0, "removed": 0, "kept": 0}
     stored = spark.read.parquet(version)
     status = joined.select(
         F.when(F.col("__old_text").isNull(), "added").when(same, "kept").otherwise("changed").alias("s")

@@ -41,3 +41,14 @@ def table_path(root: str, name: str) -> str:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a named Parquet table below a data folder."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows by `cols` over at least as many partitions as the cluster has cores.
+
+    Used before Python-heavy steps (chunking, embedding), whose input may arrive in a few large
+    partitions. An explicit partition count keeps adaptive execution from merging the
+    partitions back into a few tasks; a large input keeps its own, larger count.
+    """
+    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, *cols)
