@@ -27,6 +27,8 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
