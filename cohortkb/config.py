@@ -127,6 +127,8 @@ class RetrievalConfig:
     doc_block_rows: int = 16384
     # Query rows scored per matrix product inside a block (bounds the score matrix).
     score_rows: int = 1024
+    # Blocks are split for parallelism only while they keep at least this many rows.
+    min_block_rows: int = 512
 
 
 @dataclass(frozen=True)

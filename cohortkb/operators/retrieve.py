@@ -96,8 +96,7 @@ def nearest_candidates(
     _check_lengths(queries, index)
     n_q = queries.count()
     n_d = index.count()
-    q_blocks = max(1, math.ceil(n_q / config.query_block_rows))
-    d_blocks = max(1, math.ceil(n_d / config.doc_block_rows))
+    q_blocks, d_blocks = block_counts(n_q, n_d, queries.sparkSession.sparkContext.defaultParallelism, config)
     qtype = queries.schema[query_key].dataType.simpleString()
     dtype = index.schema[doc_key].dataType.simpleString()
     q_rep = queries.select(
@@ -112,20 +111,53 @@ def nearest_candidates(
         F.pmod(F.xxhash64(doc_key), F.lit(d_blocks)).cast("int").alias("db"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
     )
+    return _score_blocks(q_rep, d_rep, ["qb", "db"], q_blocks * d_blocks, qtype, dtype, query_key, doc_key, k, config)
+
+
+def block_counts(n_q: int, n_d: int, cores: int, config: RetrievalConfig) -> tuple[int, int]:
+    """Numbers of query and document blocks.
+
+    At least enough blocks to respect the row limits of a block; then, while there are fewer
+    block pairs than twice the cores and blocks stay above a minimum size, the side whose
+    extra block replicates fewer rows is split further (a new document block copies every
+    query once more, a new query block every document).
+    """
+    q_blocks = max(1, math.ceil(n_q / config.query_block_rows))
+    d_blocks = max(1, math.ceil(n_d / config.doc_block_rows))
+    target = 2 * max(1, cores)
+    smallest = config.min_block_rows
+    while q_blocks * d_blocks < target:
+        can_d = n_d / (d_blocks + 1) >= smallest
+        can_q = n_q / (q_blocks + 1) >= smallest
+        if can_d and (n_q <= n_d or not can_q):
+            d_blocks += 1
+        elif can_q:
+            q_blocks += 1
+        else:
+            break
+    return q_blocks, d_blocks
+
+
+def _score_blocks(
+    q_rep: DataFrame, d_rep: DataFrame, keys: list, n_parts: int, qtype: str, dtype: str,
+    query_key: str, doc_key: str, k: int, config: RetrievalConfig,
+) -> DataFrame:
+    """Co-group query and document blocks on `keys`, keep the top k per query in each block,
+    then merge the survivors per query with a top-k window."""
     sub_rows = config.score_rows
-    # One partition per block pair (bounded by the number of pairs): an explicit count keeps
+    # One partition per block (bounded by the number of blocks): an explicit count keeps
     # adaptive execution from merging the scoring into a few tasks, and both sides share the
     # partitioning, so the co-group needs no further shuffle.
-    n_parts = q_blocks * d_blocks
-    q_rep = q_rep.repartition(n_parts, "qb", "db")
-    d_rep = d_rep.repartition(n_parts, "qb", "db")
+    n_parts = max(1, n_parts)
+    q_rep = q_rep.repartition(n_parts, *keys)
+    d_rep = d_rep.repartition(n_parts, *keys)
 
     def score_block(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
         return _top_k_block(q, d, k, sub_rows)
 
     partial = (
-        q_rep.groupBy("qb", "db")
-        .cogroup(d_rep.groupBy("qb", "db"))
+        q_rep.groupBy(*keys)
+        .cogroup(d_rep.groupBy(*keys))
         .applyInPandas(score_block, f"qid {qtype}, doc_id {dtype}, score double")
     )
     order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("doc_id").asc())
@@ -136,6 +168,87 @@ def nearest_candidates(
     )
 
 
+def _unit(embedding: F.Column) -> F.Column:
+    """The vector scaled to length 1 (a zero vector stays zero), as an ML vector."""
+    from pyspark.ml.functions import array_to_vector
+
+    norm = F.sqrt(F.aggregate(embedding, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    scaled = F.transform(embedding, lambda x: F.when(norm > 0, x.cast("double") / norm).otherwise(F.lit(0.0)))
+    return array_to_vector(scaled)
+
+
+def approx_nearest_candidates(
+    queries: DataFrame,
+    index: DataFrame,
+    query_key: str,
+    doc_key: str = "doc_id",
+    k: int = 20,
+    n_lists: int | None = None,
+    probe_share: float = 0.4,
+    seed: int = 1,
+    config: RetrievalConfig = RetrievalConfig(),
+) -> DataFrame:
+    """About the `k` nearest documents per query by cosine, with an inverted-file search.
+
+    Documents are grouped into `n_lists` lists by k-means on their unit vectors (default
+    about half the square root of the index size). Each query probes the lists whose centres
+    are most similar to it, at least `probe_share` of all lists and enough lists to hold `k`
+    documents, and only documents in those lists are scored, exactly, in blocks as in
+    `nearest_candidates`. Lists are cut into document blocks by their size, so one list
+    holding a large share of the index still spreads over many tasks. Returns
+    `(query_key, rank, doc_key, score)`; scores are exact cosines.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.sql.functions import pandas_udf
+
+    _check_lengths(queries, index)
+    n_d = index.count()
+    n_q = queries.count()
+    if n_lists is None:
+        n_lists = max(1, min(4096, round(math.sqrt(n_d) / 2)))
+    docs = index.select(doc_key, "embedding").withColumn("__unit", _unit(F.col("embedding")))
+    model = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="__unit", predictionCol="__list").fit(docs)
+    centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    norms = np.linalg.norm(centres, axis=1, keepdims=True)
+    centres = np.where(norms > 0, centres / np.where(norms > 0, norms, 1.0), 0.0)
+    listed = model.transform(docs).select(doc_key, "embedding", F.col("__list").cast("int").alias("list"))
+    sizes = {r["list"]: r["n"] for r in listed.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
+    d_subs = {lst: max(1, math.ceil(n / config.doc_block_rows)) for lst, n in sizes.items()}
+    size_vec = np.array([sizes.get(i, 0) for i in range(len(centres))])
+    min_probes = max(1, math.ceil(probe_share * len(centres)))
+
+    @pandas_udf("array<int>")
+    def probes(vectors: pd.Series) -> pd.Series:
+        out = []
+        for v in vectors:
+            q = np.asarray(v, dtype=np.float64)
+            sims = centres @ q
+            order = np.lexsort((np.arange(len(sims)), -sims))
+            covered = np.cumsum(size_vec[order])
+            need = max(min_probes, int(np.searchsorted(covered, min(k, n_d))) + 1)
+            out.append(order[:need].astype(np.int32))
+        return pd.Series(out)
+
+    q_blocks, _ = block_counts(n_q, 1, 1, config)
+    sub_map = F.create_map(*[x for lst, n in d_subs.items() for x in (F.lit(lst), F.lit(n))])
+    qtype = queries.schema[query_key].dataType.simpleString()
+    dtype = index.schema[doc_key].dataType.simpleString()
+    q_rep = (
+        queries.select(F.col(query_key).alias("qid"), "embedding", F.explode(probes(F.col("embedding"))).alias("list"))
+        .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(q_blocks)).cast("int"))
+        .withColumn("db", F.explode(F.sequence(F.lit(0), F.element_at(sub_map, F.col("list")) - 1)))
+    )
+    d_rep = listed.select(
+        F.col(doc_key).alias("doc_id"),
+        "embedding",
+        "list",
+        F.pmod(F.xxhash64(doc_key), F.element_at(sub_map, F.col("list"))).cast("int").alias("db"),
+        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
+    )
+    n_parts = min(sum(d_subs.values()) * q_blocks, 8 * index.sparkSession.sparkContext.defaultParallelism)
+    return _score_blocks(q_rep, d_rep, ["list", "qb", "db"], n_parts, qtype, dtype, query_key, doc_key, k, config)
+
+
 def _check_lengths(queries: DataFrame, index: DataFrame) -> None:
     lengths = set()
     for df in (queries, index):

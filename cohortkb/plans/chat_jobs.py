@@ -22,6 +22,7 @@ from cohortkb.plans.answering import (
     routed_questions,
     source_previews,
 )
+from cohortkb.operators.retrieve import approx_nearest_candidates as approx_candidates
 from cohortkb.operators.retrieve import nearest_candidates
 from cohortkb.operators.embed import embed_text
 from cohortkb.plans.knowledge_jobs import stored_index
@@ -63,6 +64,17 @@ def nearest_corpus_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.select("update_id", TEXT_KEY).join(hits, on=TEXT_KEY).select("update_id", "rank", "doc_id", "score")
 
 
+def approx_nearest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest documents per question update, by inverted-file search."""
+    questions = routed_questions(updates(spark, data_dir))
+    index = stored_index(spark, data_dir)
+    texts = questions.select(TEXT_KEY, "text").dropDuplicates([TEXT_KEY])
+    hits = approx_candidates(
+        embed_text(texts).select(TEXT_KEY, "embedding"), index.select("doc_id", "embedding"), TEXT_KEY
+    )
+    return questions.select("update_id", TEXT_KEY).join(hits, on=TEXT_KEY).select("update_id", "rank", "doc_id", "score")
+
+
 def retrieve_context_for_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five diverse documents per question update (exact top 20, then MMR)."""
     return retrieve_for_messages(updates(spark, data_dir), stored_index(spark, data_dir))

@@ -97,3 +97,29 @@ def test_refresh_equals_rebuild(spark, data_root):
     cols = ["doc_id", "kind", "source", "text", "embedding", "embedder"]
     assert sorted(map(tuple, refreshed.select(cols).collect())) == sorted(map(tuple, rebuilt.select(cols).collect()))
     assert report["added"] > 0 and report["kept"] > 0
+
+
+def test_approx_search_recall_and_shape(spark):
+    from cohortkb.operators.retrieve import approx_nearest_candidates
+
+    rng = np.random.default_rng(13)
+    centres = rng.integers(0, 5, size=(6, 12))
+    docs = [(f"d{i:04d}", (centres[i % 6] + rng.integers(0, 2, size=12)).astype(float).tolist()) for i in range(600)]
+    queries = [(i, (centres[i % 6] + rng.integers(0, 2, size=12)).astype(float).tolist()) for i in range(30)]
+    qdf = spark.createDataFrame(queries, "qid bigint, embedding array<float>")
+    ddf = spark.createDataFrame(docs, "doc_id string, embedding array<float>")
+    exact = brute_force(queries, docs, 20)
+    got = approx_nearest_candidates(qdf, ddf, "qid", "doc_id", 20).collect()
+    by_query = {}
+    for r in got:
+        by_query.setdefault(r["qid"], []).append(r)
+    assert set(by_query) == {q for q, _ in queries}
+    twentieth = {q: s for q, rank, _, s in exact if rank == 20}
+    exact_docs = {(q, d) for q, _, d, _ in exact}
+    shares = []
+    for q, rows in by_query.items():
+        assert sorted(r["rank"] for r in rows) == list(range(1, 21))
+        assert len({r["doc_id"] for r in rows}) == 20
+        ok = [(q, r["doc_id"]) in exact_docs or abs(r["score"] - twentieth[q]) < 1e-12 for r in rows]
+        shares.append(sum(ok) / len(ok))
+    assert np.mean(shares) >= 0.9
