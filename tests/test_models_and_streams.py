@@ -1,4 +1,4 @@
-"""Enrichment models (laws the contracts state) and streaming restarts."""
+"""Enrichment models (the laws their results must satisfy) and streaming restarts."""
 
 from __future__ import annotations
 

@@ -25,5 +25,7 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_names())
 def test_query_matches_reference(spark, data_root, name, scale):
-    data_dir = os.path.join(data_root, scale) if scale != "odd" else os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables")
     assert_same(JOBS[name](spark, data_dir), reference_sql(name), data_dir)
