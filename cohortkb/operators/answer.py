@@ -106,14 +106,20 @@ def screen_question(text: Column, context: Column, has_stage_list: Column, polic
     )
 
 
-def extractive_answer(question: Column, context: Column) -> Column:
+def question_tokens(question: Column) -> Column:
+    """Distinct tokens of a question, for `extractive_answer`."""
+    return F.array_distinct(tokens(question))
+
+
+def extractive_answer(q_tokens: Column, context: Column) -> Column:
     """The context unit sharing most distinct tokens with the question; earliest on ties.
 
-    Units are the context's lines and sentences, trimmed, empty ones dropped. '' when no unit
-    shares a token. Runs as higher-order functions, no Python.
+    `q_tokens` must be a column holding `question_tokens(question)`: a lambda re-evaluates
+    any expression it references for every element, so the question is tokenised once, in
+    its own column, rather than once per unit. Units are the context's lines and sentences,
+    trimmed, empty ones dropped; '' when no unit shares a token. No Python.
     """
     units = F.filter(F.transform(F.split(F.coalesce(context, F.lit("")), UNIT_SPLIT), strip_ws), lambda u: u != "")
-    q_tokens = F.array_distinct(tokens(question))
     scored = F.transform(
         units,
         lambda u, i: F.struct(
@@ -126,6 +132,15 @@ def extractive_answer(question: Column, context: Column) -> Column:
     return F.when(F.coalesce(best["shared"], F.lit(0)) > 0, best["unit"]).otherwise(F.lit(""))
 
 
+def with_extractive_answer(df: DataFrame, question: str = "question", context: str = "context", output: str = "answer") -> DataFrame:
+    """Append the built-in extractive answer of each row's question from its context."""
+    return (
+        df.withColumn("__q_tokens", question_tokens(F.col(question)))
+        .withColumn(output, extractive_answer(F.col("__q_tokens"), F.col(context)))
+        .drop("__q_tokens")
+    )
+
+
 def generate_answers(
     df: DataFrame,
     generator: Callable[[str, str, str, dict], str] | None = None,
@@ -140,9 +155,7 @@ def generate_answers(
     that row's error and leaves the answer NULL.
     """
     if generator is None:
-        return df.withColumns(
-            {"answer": extractive_answer(F.col("question"), F.col("context")), "error": F.lit(None).cast("string")}
-        )
+        return with_extractive_answer(df).withColumn("error", F.lit(None).cast("string"))
     options = {"temperature": temperature, "max_tokens": max_tokens}
     ktype = df.schema[key].dataType.simpleString()
 

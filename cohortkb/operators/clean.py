@@ -166,13 +166,17 @@ def raw_value_issues(df: DataFrame, int_cols: Iterable[str] = CASE_INT_COLUMNS,
 def conflicting_ids(df: DataFrame, key: str = "caseid") -> DataFrame:
     """Ids held by two or more distinct rows, with the sorted names of the columns that differ.
 
-    Exact copies are removed first. A column differs when its minimum and maximum disagree
-    or when NULL and non-NULL values mix; min/max keep the aggregation state constant per id,
-    so even an id holding a large share of the rows is combined map-side.
+    Exact copies are removed first, among the rows of repeated ids only. A column differs
+    when its minimum and maximum disagree or when NULL and non-NULL values mix; min/max keep
+    the aggregation state constant per id, so even an id holding a large share of the rows
+    is combined map-side.
     """
     df = normalize_columns(df)
     cols = [c for c in df.columns if c != key]
-    distinct_rows = df.dropDuplicates()
+    # Only ids seen more than once can conflict. Finding them is a narrow count per id,
+    # combined map-side; the wide rows of those few ids alone are then deduplicated.
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).filter(F.col("__rows") > 1).select(key)
+    distinct_rows = df.join(repeated, on=key, how="left_semi").dropDuplicates()
     aggs = [F.count(F.lit(1)).alias("__n")]
     for c in cols:
         aggs += [

@@ -18,6 +18,7 @@ from cohortkb.config import PROMPT_TEMPLATE, AnswerPolicy, RetrievalConfig, SUMM
 from cohortkb.operators.answer import (
     apply_fallbacks,
     extractive_answer,
+    question_tokens,
     generate_answers,
     render_prompt,
     route_messages,
@@ -110,9 +111,9 @@ def answer_texts(
     ).withColumn("prompt", render_prompt(F.col("question"), F.col("context"), template))
     cols = [TEXT_KEY, "question", "context", "sources", "prompt", "status", "answer", "error"]
     if generator is None:
-        answered = screened.withColumns(
+        answered = screened.withColumn("__q_tokens", question_tokens(F.col("question"))).withColumns(
             {
-                "answer": F.when(F.col("status").isNull(), extractive_answer(F.col("question"), F.col("context"))),
+                "answer": F.when(F.col("status").isNull(), extractive_answer(F.col("__q_tokens"), F.col("context"))),
                 "error": F.lit(None).cast("string"),
             }
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkb.config import AnswerPolicy
 from cohortkb.functions.columns import md5_unit_interval, render_template, to_int32
-from cohortkb.operators.answer import extractive_answer, reply_text, route_column, screen_answer, screen_question
+from cohortkb.operators.answer import reply_text, route_column, screen_answer, screen_question, with_extractive_answer
 from cohortkb.operators.clean import drop_incomplete, normalize_columns
 
 
@@ -109,7 +109,7 @@ def test_answer_screens(spark, answer, context, error, status):
 def test_extractive_answer_picks_best_unit(spark):
     context = "Number of cases: 300\nMedian age of onset: 53.0\nMean age of onset: 51.41\n\nOnset was late. Age matters!"
     df = spark.createDataFrame([("What is the median age of onset?", context), ("zebra?", context)], "q string, c string")
-    got = [r["x"] for r in df.select(extractive_answer(F.col("q"), F.col("c")).alias("x")).collect()]
+    got = [r["x"] for r in with_extractive_answer(df, "q", "c", "x").collect()]
     assert got == ["Median age of onset: 53.0", ""]
 
 
