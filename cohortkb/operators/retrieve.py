@@ -168,13 +168,20 @@ def _score_blocks(
     )
 
 
-def _unit(embedding: F.Column) -> F.Column:
-    """The vector scaled to length 1 (a zero vector stays zero), as an ML vector."""
+def _with_unit(df: DataFrame, embedding: str = "embedding", output: str = "__unit") -> DataFrame:
+    """Append the vector scaled to length 1 (a zero vector stays zero), as an ML vector.
+
+    The norm gets its own column first, so the scaling lambda reads it instead of
+    recomputing it for every element.
+    """
     from pyspark.ml.functions import array_to_vector
 
     norm = F.sqrt(F.aggregate(embedding, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    scaled = F.transform(embedding, lambda x: F.when(norm > 0, x.cast("double") / norm).otherwise(F.lit(0.0)))
-    return array_to_vector(scaled)
+    with_norm = df.withColumn("__norm", norm)
+    scaled = F.transform(
+        embedding, lambda x: F.when(F.col("__norm") > 0, x.cast("double") / F.col("__norm")).otherwise(F.lit(0.0))
+    )
+    return with_norm.withColumn(output, array_to_vector(scaled)).drop("__norm")
 
 
 def approx_nearest_candidates(
@@ -206,7 +213,7 @@ def approx_nearest_candidates(
     n_q = queries.count()
     if n_lists is None:
         n_lists = max(1, min(4096, round(math.sqrt(n_d) / 2)))
-    docs = index.select(doc_key, "embedding").withColumn("__unit", _unit(F.col("embedding")))
+    docs = _with_unit(index.select(doc_key, "embedding"))
     model = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="__unit", predictionCol="__list").fit(docs)
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     norms = np.linalg.norm(centres, axis=1, keepdims=True)

@@ -6,6 +6,8 @@ below the session's checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,10 +204,15 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 9)) -> DataFr
     shared_root(spark)
     points, _ = assemble_features(model_rows(spark, data_dir), CLUSTER_FEATURES, output="features_cluster")
     points = points.select("caseid", "features_cluster").checkpoint(eager=True)
-    rows = []
-    for k in ks:
+
+    def fit(k: int) -> tuple:
         clustered, model, _ = cluster_kmeans(points, "features_cluster", k=k, seed=ModelConfig().kmeans_seed)
-        rows.append((int(k), float(model.summary.trainingCost), silhouette_score(clustered)))
+        return int(k), float(model.summary.trainingCost), silhouette_score(clustered)
+
+    # The fits are independent Spark jobs; submitting them together lets the scheduler fill
+    # the cluster instead of running one small fit at a time.
+    with ThreadPoolExecutor(max_workers=len(list(ks))) as pool:
+        rows = list(pool.map(fit, ks))
     return spark.createDataFrame(rows, "k int, cost double, silhouette double")
 
 
