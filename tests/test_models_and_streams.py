@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import re
 import shutil
 import tempfile
 
@@ -99,3 +101,61 @@ def test_route_stream_restart_equals_batch(spark, data_root):
         streams.route_stream(stream, out, checkpoint).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     assert got == sorted(map(tuple, route_messages(updates).collect()))
+
+
+def _brute_daily_counts(rows):
+    """Per (UTC day of first send, chat kind): question messages and their distinct senders."""
+    by_message = {}
+    for r in rows:
+        by_message.setdefault((r[1], r[2]), []).append(r)
+    counts = {}
+    for (chat_id, _), updates in by_message.items():
+        texts = [u[6] for u in updates]
+        if not any(t is not None and t.strip() and not re.match(r"/\w", t) for t in texts):
+            continue
+        sends = [u[4] for u in updates if u[4] is not None]
+        day = min(sends).date() if sends else None
+        kind = "private" if chat_id is not None and chat_id > 0 else "group"
+        n, users = counts.get((day, kind), (0, set()))
+        counts[(day, kind)] = (n + 1, users | {u[3] for u in updates if u[3] is not None})
+    return sorted((d, k, n, len(u)) for (d, k), (n, u) in counts.items())
+
+
+def test_daily_question_stream_follows_late_updates_and_edits(spark):
+    # Made-up chat updates for the test: (update_id, chat_id, message_id, user_id, sent_at, is_edit, text).
+    t = lambda day, hour: datetime.datetime(2024, 1, day, hour, tzinfo=datetime.timezone.utc)
+    phases = [
+        [
+            (1, 1, 1, 10, t(2, 10), False, "what is the median onset age?"),
+            (2, 1, 2, 10, t(2, 11), False, "which gene is most common?"),
+            (3, -5, 1, 11, t(3, 9), False, "/start"),
+            (4, -5, 2, None, t(3, 12), False, "how many cases survive five years?"),
+            (5, 2, 7, 12, None, False, "   "),
+            (6, None, 3, 13, t(4, 8), False, "is onset earlier in familial cases?"),
+        ],
+        [
+            (2, 1, 2, 10, t(2, 11), False, "which gene is most common?"),
+            (7, -5, 1, 11, t(3, 9), True, "what does the summary say?"),
+            (8, 2, 7, 12, t(5, 1), True, "/help"),
+        ],
+        [
+            (9, 1, 1, 14, t(1, 23), True, "what is the median onset age overall?"),
+            (10, -5, 2, 11, t(3, 13), True, "how many cases survive five years at most?"),
+        ],
+    ]
+    schema = (
+        "update_id long, chat_id long, message_id long, user_id long, sent_at timestamp, "
+        "is_edit boolean, text string"
+    )
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, out, checkpoint = (os.path.join(work, n) for n in ("source", "out", "checkpoint"))
+    seen = []
+    for i, rows in enumerate(phases):
+        spark.createDataFrame(rows, schema).withColumn("received_at", F.col("sent_at")).coalesce(1).write.parquet(
+            os.path.join(source, f"part={i}")
+        )
+        seen += rows
+        stream = streams.read_parquet_stream(spark, f"{source}/part=*", spark.read.parquet(f"{source}/part=0").schema)
+        streams.daily_question_stream(stream, out, f"{work}/state", checkpoint).awaitTermination()
+        got = sorted(tuple(r) for r in streams.latest_batch(spark, out).collect())
+        assert got == _brute_daily_counts([(r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in seen])
