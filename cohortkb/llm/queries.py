@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkb.llm import decontaminate, near_duplicates, packing, repetition, token_table
+from cohortkb.llm import decontaminate, languages, lines, main_text, near_duplicates, packing, repetition, substrings, token_table, toxicity
 from cohortkb.session import load, new_work_dir
 
 #: Id added after each document's tokens.
 END_ID = 1
+#: Score from which a document or word counts as toxic.
+TOXIC = 0.3
 
 
 def _tokenizer(name: str) -> str:
@@ -29,6 +31,42 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_table.token_checksums(spark, path)
 
 
+def _fold(folds: int) -> Column:
+    """A remainder that depends on the document's id alone, to hold documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict each document's main language; a fifth of the documents is held out of training."""
+    docs, held_out = load(spark, root, "documents"), _fold(5) == 0
+    found = languages.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score each document for toxicity; a quarter of the labelled ones is held out of training."""
+    docs, held_out = load(spark, root, "documents"), _fold(4) == 2
+    labels = load(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
+    found = toxicity.toxic_spans(docs, docs.select("doc_id", "text").join(labels, "doc_id"), least=TOXIC)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Remove lines that came earlier in the corpus, exactly or but for one word."""
+    return lines.remove_repeated_lines(load(spark, root, "documents"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the article of each web page."""
+    return main_text.extract_main_text(load(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages that occur more than once in the corpus and sum up what stays."""
+    found = substrings.remove_repeated_passages(load(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group near-duplicate documents and keep the one with the smallest id of each group."""
     return near_duplicates.near_duplicates(load(spark, root, "documents"))
@@ -48,9 +86,13 @@ def repetitive_documents(spark: SparkSession, root: str) -> DataFrame:
     return repetition.repetition_rules(load(spark, root, "documents"))
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """Sequences of at most 2048 tokens."""
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), END_ID)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack the corpus into sequences of at most 2048 tokens and sum up each piece."""
-    packed = packing.pack_documents(load(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID)
-    return packed.mapInArrow(
+    return pack(load(spark, root, "documents")).mapInArrow(
         token_table.crc32s, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long"
     )

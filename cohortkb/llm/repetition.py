@@ -113,7 +113,7 @@ def _measure(repeat: int, covered_percent: int, longest_percent: int):
     return run
 
 
-def repetition_rules(docs: DataFrame, repeat: int = 10, covered_percent: int = 45, longest_percent: int = 25) -> DataFrame:
+def repetition_rules(docs: DataFrame, repeat: int = 10, covered_percent: int = 20, longest_percent: int = 15) -> DataFrame:
     """Measure repetition in each document and judge whether to keep it.
 
     `docs` has `doc_id` (long) and `text`. Words are runs of anything but white space. Returns one

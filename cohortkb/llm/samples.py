@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(rows: DataFrame, label: str, most: int) -> pa.Table:
-    """About `most` rows of each label, or all where there are fewer, picked by a hash of the text.
+    """About `most` distinct texts of each label, or all where there are fewer, picked by a hash.
 
     The result has columns `text` and `label` and is meant for the driver; its size depends on
-    `most` and the number of labels alone. Rows with a NULL text or label are left out.
+    `most` and the number of labels alone, as copies of a text count once. Rows with a NULL text
+    or label are left out.
     """
-    rows = rows.select("text", F.col(label).alias("label")).where("text is not null and label is not null")
-    counts = rows.groupBy("label").count().select("label", (F.lit(most) / F.col("count")).alias("share"))
-    picked = rows.join(F.broadcast(counts), "label").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    rows = rows.select("text", F.col(label).alias("label"), F.xxhash64("text").alias("hash")).where("text is not null and label is not null")
+    counts = rows.groupBy("label").agg(F.approx_count_distinct("hash").alias("n"))
+    shares = {r.label: most / r.n for r in counts.collect()}
+    if not shares:
+        return rows.select("text", "label").limit(0).toArrow()
+    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("label")]
+    picked = rows.where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["label", "hash"])
     return picked.select("text", "label").toArrow().combine_chunks()

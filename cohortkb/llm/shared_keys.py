@@ -52,7 +52,7 @@ def among(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
 class SharedKeys:
     """A search for hashes that occur twice or more, at least once where they are marked.
 
-    If `exact`, 62 bits of each hash are compared. Otherwise a hash takes half the room and a few
+    If `exact`, 61 bits of each hash are compared. Otherwise a hash takes half the room and a few
     others may pass for it, which suits a first selection.
     """
 
@@ -62,12 +62,12 @@ class SharedKeys:
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """What is compared of each hash, as longs whose order is that of the buckets."""
         if self.exact:
-            return (hashes >> np.uint64(2)).astype(np.int64)
+            return (hashes >> np.uint64(3)).astype(np.int64)
         bucket = (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
         return (bucket << np.uint64(30) | hashes & np.uint64((1 << 30) - 1)).astype(np.int64)
 
     def bucket(self, codes: np.ndarray) -> np.ndarray:
-        return (codes >> 30) * self.buckets >> 32 if self.exact else codes >> 30
+        return (codes >> 29) * self.buckets >> 32 if self.exact else codes >> 30
 
     def sent(self, codes: np.ndarray, marked: np.ndarray, slice_: int) -> pa.Table:
         """A slice's distinct codes: rows of `schema`."""
@@ -97,7 +97,7 @@ class SharedKeys:
             first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
             flags = np.bitwise_or.reduceat(keys[order] & 3, first)
             found = codes[first][((flags & 2 > 0) | (np.diff(np.append(first, len(codes))) > 1)) & (flags & 1 > 0)]
-            keys >>= 2
+            keys = keys >> 2
             hit = among(keys, found)
             cuts = np.append(0, np.cumsum(hit))[np.append(0, np.cumsum(lists_.value_lengths().to_numpy()))]
             return pa.table({"slice": rows.column("slice"), "codes": lists(keys[hit], cuts)}).filter(pa.array(np.diff(cuts) > 0))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortkb.llm.shared_keys import SharedKeys, among, bucket_count, dealt, flat
-from cohortkb.llm.words import Words, find_words, span_hashes
+from cohortkb.llm.words import find_words, joined_spans, span_hashes
 
 
 def _probes(block: int, keys: SharedKeys):
@@ -44,20 +44,6 @@ def _windows(block: int, window: int, keys: SharedKeys, exact: SharedKeys):
     return run
 
 
-def _joined(words: Words, keep: np.ndarray) -> pa.Array:
-    """The kept words of each text, with one space between them."""
-    data = words.data.copy()
-    kept = np.flatnonzero(keep)
-    text = np.searchsorted(words.first, kept, side="right") - 1
-    followed = np.append(text[1:] == text[:-1], False)[: len(kept)]
-    ends = words.ends[kept] + followed
-    data[words.ends[kept][followed]] = 32
-    edge = np.bincount(words.starts[kept], minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
-    inside = np.cumsum(edge)[:-1] > 0
-    offsets = np.append(0, np.cumsum(inside))[words.texts].astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[inside])).cast(pa.string())
-
-
 def _remove(window: int, exact: SharedKeys):
     def run(rows: pa.Table, found: pa.Table) -> pa.Table:
         words = find_words(rows.column("text"))
@@ -66,7 +52,9 @@ def _remove(window: int, exact: SharedKeys):
         n = len(words.starts)
         covered = np.cumsum(np.bincount(start[hit], minlength=n + 1) - np.bincount(end[hit], minlength=n + 1))
         removed = np.append(0, np.cumsum(covered[:n] > 0))[words.first]
-        return pa.table({"doc_id": rows.column("doc_id"), "n_words": pa.array(words.counts, pa.int64()), "n_removed": np.diff(removed), "text": _joined(words, covered[:n] == 0)})
+        kept = np.flatnonzero(covered[:n] == 0)
+        text = joined_spans(words, words.starts[kept], words.ends[kept], np.searchsorted(words.first, kept, side="right") - 1, b" ")
+        return pa.table({"doc_id": rows.column("doc_id"), "n_words": pa.array(words.counts, pa.int64()), "n_removed": np.diff(removed), "text": text})
 
     return run
 

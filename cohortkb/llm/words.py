@@ -63,6 +63,15 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mixed((sums[ends] - sums[starts]) * back[starts])
 
 
+def span_hashes_without(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hash that each span has once the element `at` is taken out of it."""
+    n = len(values)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, n), out=sums[1:])
+    back = _power_table(pow(_BASE, -1, 2**64), n + 1)
+    return mixed((sums[at] - sums[starts]) * back[starts] + (sums[ends] - sums[at + 1]) * back[starts + 1])
+
+
 @dataclass
 class Words:
     """The words of a batch of texts, in order."""
@@ -132,6 +141,20 @@ def find_words(column: pa.Array, of: np.ndarray = SPACED, lower: bool = False) -
     return words_in(_LOWER[data] if lower else data, texts, of)
 
 
+def joined_spans(words: Words, starts: np.ndarray, ends: np.ndarray, text: np.ndarray, separator: bytes) -> pa.Array:
+    """The given byte spans of each text, in order, with one separator between them.
+
+    Spans of a text must have a byte between them; the separator takes its place.
+    """
+    data = words.data.copy()
+    followed = np.append(text[1:] == text[:-1], False)[: len(text)]
+    data[ends[followed]] = separator[0]
+    edge = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends + followed, minlength=len(data) + 1)
+    inside = np.cumsum(edge)[:-1] > 0
+    offsets = np.append(0, np.cumsum(inside))[words.texts].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[inside])).cast(pa.string())
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `size` bytes of text, but always whole texts."""
     for batch in batches:

@@ -93,7 +93,7 @@ def test_repetition_equals_plain_counts(spark, texts):
         covered = len({k + j for k, r in enumerate(reach) if r >= 10 for j in range(r)})
         top = max(reach, default=0)
         failed = len(w) < 50 or 100 * again > 50 * len(w)
-        bad = 100 * covered > 45 * len(w) or (top >= 10 and 100 * top > 25 * len(w))
+        bad = 100 * covered > 20 * len(w) or (top >= 10 and 100 * top > 15 * len(w))
         want.append((i, len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)), again, failed, covered, top, not failed and not bad))
     assert sorted(map(tuple, repetition_rules(_frame(spark, texts)).collect())) == want
 
