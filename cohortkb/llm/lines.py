@@ -164,10 +164,12 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
     """
     shared = SharedKeys(bucket_count(docs), exact=False)
     slices = dealt(docs).groupBy("slice")
-    place = "doc long, slice int, row int, no int"
-    firsts = slices.applyInArrow(_earliest, f"line long, {place}").groupBy("line").agg(F.min(F.struct(*PLACE)).alias("at"))
+    place = "doc long not null, slice int not null, row int not null, no int not null"  # else joins add filters, and equal steps run twice
+    firsts = slices.applyInArrow(_earliest, f"line long not null, {place}").groupBy("line").agg(F.min(F.struct(*PLACE)).alias("at"))
     firsts = firsts.select("line", "at.slice", "at.row", "at.no")
     keys = slices.cogroup(firsts.groupBy("slice")).applyInArrow(_neighbourhood(near_words, shared), shared.schema)
-    members = slices.cogroup(shared.answers(keys).groupBy("slice")).applyInArrow(_candidates(near_words, shared), f"key long, gap int, line long, {place}")
+    members = slices.cogroup(shared.answers(keys).groupBy("slice")).applyInArrow(
+        _candidates(near_words, shared), f"key long not null, gap int not null, line long not null, {place}"
+    )
     kept = firsts.join(_near_earlier(members), "line", "left_anti")
     return slices.cogroup(kept.groupBy("slice")).applyInArrow(_keep, "doc_id long, n_lines long, n_removed long, text string")
