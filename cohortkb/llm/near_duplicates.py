@@ -21,6 +21,11 @@ from cohortkb.llm.words import find_words, lists, mixed, signed, slices, span_ha
 from cohortkb.llm.work import saved
 
 BANDS, ROWS = 32, 4
+#: Bins out of BANDS * ROWS that agree in four bits each. Pairs of a similarity of 0.75 have 98 on average, with a standard deviation
+#: below 5, so that one in some millions stays below; of unrelated sets, 8 agree.
+ALIKE = 74
+#: Members that a bucket compares with all others in a turn after the first, and members that stand for a group.
+HUBS, SPEAKERS = 32, 4
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +62,9 @@ def _sketch(size: int):
             values, offsets = shingle_sets(batch.column("text"), size)
             sizes = np.diff(offsets)
             rows = sketches(values, offsets, BANDS * ROWS).reshape(-1, ROWS)
+            bits = (mixed(rows.reshape(-1, BANDS * ROWS), 55) & np.uint64(15)).astype(np.uint8)
+            brief = np.ascontiguousarray(bits[:, ::2] << 4 | bits[:, 1::2])
+            brief = pa.FixedSizeBinaryArray.from_buffers(pa.binary(brief.shape[1]), len(brief), [None, pa.py_buffer(brief)]).cast(pa.binary())
             keys = rows[:, 0]
             for k in range(1, ROWS):
                 keys = mixed(keys * np.uint64(31) + rows[:, k], k)
@@ -66,8 +74,8 @@ def _sketch(size: int):
             full = sizes > 0
             cuts = np.concatenate([[0], np.cumsum(full * BANDS)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), lists(signed(mixed(keys[full].ravel())), cuts)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), lists(signed(mixed(keys[full].ravel())), cuts), brief],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "brief"],
             )
 
     return run
@@ -87,14 +95,28 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return sides.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(size, percent), "a long, b long")
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches leave room for a similarity of 0.75."""
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS // 2) for x in ("brief_a", "brief_b"))
+        keep = pa.array(((a ^ b) < 16).sum(axis=1) + ((a ^ b) & 15 == 0).sum(axis=1) >= ALIKE)
+        yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+
+def _hubs(members: DataFrame, slots: int, turn: int) -> DataFrame:
+    """Up to `slots` members of each bucket, others in each turn."""
+    slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(slots))
+    return members.groupBy("key", slot.alias("slot")).agg(F.max_by(F.struct("id", "n", "label"), F.xxhash64("id", "key", F.lit(turn))).alias("hub"))
+
+
+def _pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Members and hubs of a bucket that lie in different groups and are of similar size."""
+    near = members.join(hubs, "key").where(f"label != hub.label and least(n, hub.n) * 100 >= greatest(n, hub.n) * {percent}")
+    return near.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of `percent` % or more.
+    """Group documents whose shingle sets have a Jaccard similarity of `percent` % (75 or more).
 
     `docs` has `doc_id` (long, unique, not NULL) and `text`. Texts are compared in ASCII lower
     case; words are separated by white space. Returns one row per document: `doc_id`,
@@ -102,43 +124,41 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     (whether it is that document). NULL texts and texts without words have no shingles and
     link with nothing; a text of fewer words than a shingle is one shingle.
 
-    Equal sets count once. A turn compares all members of each bucket with one of them, the one
-    with most links so far; buckets whose members then lie in several groups take another
-    turn without it. The turns end when no bucket is left open or a turn confirms no further
-    link. So a large group of copies costs a comparison or two for each copy, never all pairs.
+    Equal sets count once. The first turn compares all members of each bucket with one of them, so
+    a large group of copies costs a comparison or two for each copy, never all pairs. Buckets that
+    still hold several groups take further turns, in which a few members speak for each group and
+    are compared with up to HUBS others, until a turn confirms no link. Similar sets share ten
+    buckets on average, and a bucket of a few members compares them all.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    sketched = saved(
-        docs.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches"
-    )
-    sets = saved(
-        sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")),
-        "shingle-sets",
-    )
-    members = sets.select("id", "n", F.explode("bands").alias("key"), F.col("id").alias("label"), F.lit(0).alias("linked"))
-    links = spark.createDataFrame([], "a long, b long")
+    kind = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief binary"
+    sketched = saved(docs.mapInArrow(_sketch(shingle_words), kind), "sketches")
+    sets = sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
+    sets = saved(sets.agg(F.min_by(F.struct("n_shingles", "bands", "brief"), "doc_id").alias("x"), F.min("doc_id").alias("id")).select("set_a", "set_b", "id", "x.*"), "shingle-sets")
+    members = sets.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"), F.col("id").alias("label"))
+    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
+    members = saved(members.join(shared, "key", "left_semi"), "bucket-members")
+    texts = saved(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
+    briefs = sets.select("id", "brief")
+    links, groups, turn, open_ = None, None, 0, members
     while True:
-        hubs = members.groupBy("key").agg(
-            F.max_by(F.struct("id", "n", "label"), F.struct("linked", F.xxhash64("id"))).alias("hub"), F.count("*").alias("size")
-        )
-        members = saved(members.join(hubs.where("size > 1"), "key").where("id != hub.id"), "bucket-members")
-        pairs = members.where(f"label != hub.label and least(n, hub.n) * 100 >= greatest(n, hub.n) * {percent}")
-        pairs = pairs.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
-        found = saved(_links(pairs, docs, shingle_words, percent), "links")
-        links = links.union(found)
-        groups = components(links)
-        if found.isEmpty():
+        pairs = _pairs(open_, _hubs(open_, HUBS if turn else 1, turn), percent)
+        pairs = pairs.join(briefs.toDF("a", "brief_a"), "a").join(briefs.toDF("b", "brief_b"), "b").mapInArrow(_alike, "a long, b long")
+        sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        found = saved(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
+        if turn and found.isEmpty():
             break
-        linked = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count("*").cast("int").alias("linked"))
-        known = groups.join(linked, "id").withColumnRenamed("component", "label")
-        members = members.select("key", "id", "n").join(known, "id", "left").select("key", "id", "n", F.coalesce("label", "id").alias("label"), F.coalesce("linked", F.lit(0)).alias("linked"))
-        members = saved(members, "bucket-labels")
-        several = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        members = members.join(several, "key", "left_semi")
+        links = links.union(found) if links else found
+        groups = components(links)
+        turn += 1
+        grouped = members.drop("label").join(groups.withColumnRenamed("component", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+        speakers = grouped.groupBy("key", "label", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(SPEAKERS)).alias("slot"))
+        speakers = speakers.agg(F.max_by(F.struct("id", "n"), F.xxhash64("id", "key", F.lit(turn))).alias("x")).select("key", "label", "x.*")
+        speakers = saved(speakers, "bucket-groups")
+        several = speakers.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+        open_ = speakers.join(several, "key", "left_semi")
     classes = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
-    classes = saved(classes, "near-duplicate-classes")
-    return sketched.join(classes, ["set_a", "set_b"], "left").select(
+    return sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
