@@ -171,7 +171,7 @@ def main_text(page: str | None) -> str:
     kept = [
         x for x in best.parent.children
         if x is best or isinstance(x, _Node) and x.tag in BLOCKS and 4 * x.linked < max(x.text, 1) and (worth(x) >= least or x.tag in ("p", "h1", "h2", "h3") and x.text)
-    ]
+    ]
     return "\n".join(_blocks(kept))
 
 

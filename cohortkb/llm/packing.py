@@ -47,7 +47,7 @@ def _pack(tokenizer: str, end_id: int, longest: int):
                     pa.array(np.diff(cuts)[doc]), pa.array(np.full(len(doc), part, np.int32)), pa.array(place),
                 ],
                 [x.split()[0] for x in SCHEMA.split(", ")],
-            )
+            )
 
     return run
 

@@ -78,7 +78,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
-    )
+    )
 
 
 def repetitive_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -88,7 +88,7 @@ def _duplicate_lines(words, n: int) -> np.ndarray:
 FIELDS = {
     "doc_id": pa.int64(), "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(),
     "base_failed": pa.bool_(), "covered_words": pa.int64(), "longest_repeat": pa.int64(), "kept": pa.bool_(),
-}
+}
 
 
 def _measure(repeat: int, covered_percent: int, longest_percent: int):
@@ -107,7 +107,7 @@ def _measure(repeat: int, covered_percent: int, longest_percent: int):
             columns = [
                 count, _sums(chars[words.ends] - chars[words.starts], cuts), _sums(SYMBOLS[words.data], words.texts), _duplicate_lines(words, n),
                 again, failed, covered, top, ~failed & ~bad,
-            ]
+            ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *(pa.array(x, t) for x, t in zip(columns, list(FIELDS.values())[1:]))], list(FIELDS))
 
     return run

@@ -15,7 +15,7 @@ from cohortkb.llm.token_table import read_token_table, token_checksums, write_to
 TEXTS = [
     None, "", " ", "Hello  World", "a\n\n b\t c ", "né  x  　y  ", "it's 12,5 %\r\n", "<|endoftext|> and <|endoftext|>", "漢字 かな  가",
     "word " * 5000, "x" * 3000, "  \u0085 a", "same same", "same same", "É́ é ́x", "\x1c a\x1fb",
-]
+]
 
 
 def _path(name: str) -> str:
