@@ -20,13 +20,13 @@ from cohortkb.functions.columns import preview_list, render_template, strip_ws,
 # A command: '/' then a letter, digit or underscore at the very start of the text.
 COMMAND_PATTERN = r"^/[\p{L}\p{N}_]"
 # The start command in any case, followed by the end, white space or '@' (a bot address).
-START_PATTERN = r"(?i)^/start(\z|\s|@)"
+START_PATTERN = r"(?i)^/start(\z|\p{IsWhite_Space}|@)"
 # A numbered stage mention such as 'Stage 2'.
 STAGE_MENTION = r"(?i)\bstage\s+([0-9]+)"
 # A number as the screens read it: digits, optionally a point and more digits.
 NUMBER_PATTERN = r"[0-9]+(?:\.[0-9]+)?"
 # Sentence units of a context: split at line breaks and after . ! ? followed by white space.
-UNIT_SPLIT = r"\r?\n|(?<=[.!?])\s+"
+UNIT_SPLIT = r"\r?\n|(?<=[.!?])\p{IsWhite_Space}+"
 
 
 def route_column(text: Column) -> Column:
@@ -259,3 +259,9 @@ def audit_event_rows(calls: DataFrame, key: str = "request_id") -> DataFrame:
 def audit_events(calls: DataFrame, key: str = "request_id") -> DataFrame:
     """One event set per distinct call id (copies of a log line count once)."""
     return audit_event_rows(calls.dropDuplicates([key]), key)
+
+
+def append_events(events: DataFrame, path: str) -> DataFrame:
+    """Append audit events to the Parquet table at `path` and return the whole table."""
+    events.write.mode("append").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path)

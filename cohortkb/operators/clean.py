@@ -143,6 +143,9 @@ def raw_value_issues(df: DataFrame, int_cols: Iterable[str] = CASE_INT_COLUMNS,
         .groupBy("column", "position", "value", "unreadable")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # A count of zero for every column, so that an empty table is reported as well.
+    zeros = df.sparkSession.createDataFrame([(c, i, None, False, 0) for i, c in enumerate(cols)], per_value.schema)
+    per_value = per_value.union(zeros)
     missing = F.col("value").isNull() | (F.col("value") == "")
     return (
         per_value.groupBy("column", "position")

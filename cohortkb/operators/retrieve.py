@@ -212,7 +212,7 @@ def approx_nearest_candidates(
     n_d = index.count()
     n_q = queries.count()
     if n_lists is None:
-        n_lists = max(1, min(4096, round(math.sqrt(n_d) / 2)))
+        n_lists = max(1, round(math.sqrt(n_d) / 2))
     docs = _with_unit(index.select(doc_key, "embedding"))
     model = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="__unit", predictionCol="__list").fit(docs)
     centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])

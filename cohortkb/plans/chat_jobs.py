@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkb.operators import messages as msg
-from cohortkb.operators.answer import apply_fallbacks, audit_events, route_messages, screen_answer
+from cohortkb.operators.answer import append_events, apply_fallbacks, audit_events, route_messages, screen_answer
 from cohortkb.plans.answering import (
     TEXT_KEY,
     answer_questions,
@@ -26,7 +26,7 @@ from cohortkb.operators.retrieve import approx_nearest_candidates as approx_cand
 from cohortkb.operators.retrieve import nearest_candidates
 from cohortkb.operators.embed import embed_text
 from cohortkb.plans.knowledge_jobs import stored_index
-from cohortkb.session import load
+from cohortkb.session import load, new_work_dir
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +145,11 @@ def apply_reply_fallbacks(spark: SparkSession, data_dir: str, index_ready: bool
 
 
 def audit_reply_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit trail of every distinct call: question, then answer and sources, or the error."""
-    return audit_events(calls(spark, data_dir))
+    """Append the audit trail of every distinct call to an audit table and return that table.
+
+    A call leaves its question, then the answer and its sources, or the error.
+    """
+    return append_events(audit_events(calls(spark, data_dir)), new_work_dir(spark, "audit"))
 
 
 def reply_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

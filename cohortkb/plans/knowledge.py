@@ -3,8 +3,8 @@
 Index layout: `<root>/versions/<id>/` holds one complete Parquet table per build, and
 `<root>/_commits/` holds one small marker file per published version. A build writes its
 version in full, checks it, and only then creates its marker; readers take the newest marker.
-The old index therefore stays readable until the new one is complete, and no file is ever
-renamed or deleted.
+The old index therefore stays readable until the new one is complete. Nothing is renamed, and
+only a version that turns out empty is removed again by the build that wrote it.
 """
 
 from __future__ import annotations
@@ -106,9 +106,10 @@ def write_index(index: DataFrame, root: str) -> str | None:
     target = f"{root.rstrip('/')}/versions/{version_id}"
     index.select(*INDEX_COLUMNS).write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)
+    fs, _, jvm = _fs(spark, root)
     if check_uniform(written) == (0, ""):
+        fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
         return None
-    fs, _, jvm = _fs(spark, root)
     marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_commits/{time.time_ns():020d}__{version_id}")
     fs.create(marker, False).close()
     return target

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the session (`spark.checkpoint.dir`); only when the session names none, as in a
-    local run, a fresh local folder is created and registered as the checkpoint folder.
+    Read from the session (`spark.checkpoint.dir`). When the session names none, a local run gets
+    a fresh local folder as its checkpoint folder; on a cluster this is an error, since executors
+    could not share such a folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -22,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="cohortkb-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from urllib.parse import urlparse
+from collections.abc import Callable, Iterator
+from urllib.parse import quote, urlparse
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ def scan_files(
 
     Returns `path` relative to the root, `length` in bytes and `content`. With `first_only`
     only the first path in byte order is kept.
+
+    Spark's reader skips empty files and names that begin with an underscore or a dot. Those are
+    taken from a listing of the tree; their bytes are read in tasks, through a file system that
+    Arrow can open.
     """
     files = (
         spark.read.format("binaryFile")
@@ -30,13 +35,49 @@ def scan_files(
         .load(root)
     )
     key = urlparse(root).path.rstrip("/")
-    relative = F.expr(f"substring(path, instr(path, '{key}/') + {len(key) + 1})")
+    relative = F.substring(F.col("path"), F.instr(F.col("path"), F.lit(f"{key}/")) + len(key) + 1, F.lit(1 << 30))
+    skipped = spark.createDataFrame(_skipped_files(spark, root, suffix), "path string, length long")
+    files = files.select("path", "length", "content").union(skipped.mapInPandas(_read_bytes, "path string, length long, content binary"))
     files = files.select(relative.alias("path"), "length", "content")
     if first_only:
         files = files.orderBy("path").limit(1)
     return files
 
 
+def _passed_over(name: str) -> bool:
+    """Whether Spark's reader ignores files and folders of this name."""
+    if name.startswith("_"):
+        return "=" not in name or name.startswith(("_metadata", "_common_metadata"))
+    return name.startswith(".") or name.endswith("._COPYING_")
+
+
+def _skipped_files(spark: SparkSession, root: str, suffix: str) -> list[tuple[str, int]]:
+    """Path and length of the files below `root` that Spark's reader leaves out."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    inside = len(store.makeQualified(top).toString().rstrip("/")) + 1
+    found, listing = [], store.listFiles(top, True)
+    while listing.hasNext():
+        status = listing.next()
+        path = status.getPath().toString()
+        if path.endswith(suffix) and (not status.getLen() or any(map(_passed_over, path[inside:].split("/")))):
+            found.append((path, status.getLen()))
+    return found
+
+
+def _read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        contents = []
+        for path, length in zip(batch["path"], batch["length"]):
+            if length:
+                store, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+                with store.open_input_stream(name) as stream:
+                    contents.append(stream.read())
+            else:
+                contents.append(b"")
+        yield batch.assign(content=contents)
+
+
 def extract_pages(files: DataFrame, extractor: Callable[[bytes], list[str]] | None = None) -> DataFrame:
     """Turn each file into page rows `(source, page, text, error)`, pages counted from 0.
 

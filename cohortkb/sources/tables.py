@@ -13,12 +13,15 @@ RAW_CASE_SCHEMA = (
 )
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, sep: str = ",", schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files with a header row.
 
     Quoted values may hold the separator, doubled quotes and line breaks (RFC 4180), so
     records can span lines; each file is then parsed by one task, and parallelism comes from
-    the number of files. Empty fields come back NULL; other values keep their spaces. Without
+    the number of files. For exports without line breaks inside values, set `multi_line` to
+    False: large files are then split among tasks. Empty fields come back NULL; other values keep their spaces. Without
     a schema, types are inferred, which costs an extra pass over the data.
     """
     reader = (
@@ -26,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema: StructType
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
