@@ -24,8 +24,8 @@ BANDS, ROWS = 32, 4
 #: Bins out of BANDS * ROWS that agree in four bits each. Pairs of a similarity of 0.75 have 98 on average, with a standard deviation
 #: below 5, so that one in some millions stays below; of unrelated sets, 8 agree.
 ALIKE = 74
-#: Members that a bucket compares with all others in a turn after the first, and members that stand for a group.
-HUBS, SPEAKERS = 32, 4
+#: Whether the sketches of members a and b leave room for a similarity of 0.75: each long has one bit of 64 bins.
+MAY_LINK = f"{BANDS * ROWS} - " + " - ".join(f"bit_count({' | '.join(f'(a.brief[{k}] ^ b.brief[{k}])' for k in range(half, 8, 2))})" for half in (0, 1)) + f" >= {ALIKE}"
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +63,7 @@ def _sketch(size: int):
             sizes = np.diff(offsets)
             rows = sketches(values, offsets, BANDS * ROWS).reshape(-1, ROWS)
             bits = (mixed(rows.reshape(-1, BANDS * ROWS), 55) & np.uint64(15)).astype(np.uint8)
-            brief = np.ascontiguousarray(bits[:, ::2] << 4 | bits[:, 1::2])
-            brief = pa.FixedSizeBinaryArray.from_buffers(pa.binary(brief.shape[1]), len(brief), [None, pa.py_buffer(brief)]).cast(pa.binary())
+            brief = np.concatenate([np.packbits(bits >> k & 1, axis=1) for k in range(4)], axis=1).view(np.int64)
             keys = rows[:, 0]
             for k in range(1, ROWS):
                 keys = mixed(keys * np.uint64(31) + rows[:, k], k)
@@ -74,7 +73,7 @@ def _sketch(size: int):
             full = sizes > 0
             cuts = np.concatenate([[0], np.cumsum(full * BANDS)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), lists(signed(mixed(keys[full].ravel())), cuts), brief],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), lists(signed(mixed(keys[full].ravel())), cuts), lists(brief.ravel(), np.arange(len(brief) + 1) * 8)],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "brief"],
             )
 
@@ -84,35 +83,23 @@ def _sketch(size: int):
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
-            (a, at_a), (b, at_b) = (shingle_sets(batch.column(x), size) for x in ("text_a", "text_b"))
+            sides = [batch.column(x).dictionary_encode() for x in ("text_a", "text_b")]  # a text comes with many others in turn
+            (a, at_a), (b, at_b) = (shingle_sets(x.dictionary, size) for x in sides)
             keep = np.zeros(batch.num_rows, bool)
-            for i in range(batch.num_rows):
-                x, y = a[at_a[i] : at_a[i + 1]], b[at_b[i] : at_b[i + 1]]
+            for k, (i, j) in enumerate(zip(*(x.indices.to_pylist() for x in sides))):
+                x, y = a[at_a[i] : at_a[i + 1]], b[at_b[j] : at_b[j + 1]]
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
+                keep[k] = 100 * both >= percent * (len(x) + len(y) - both)
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep))], ["a", "b"])
 
     return run
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches leave room for a similarity of 0.75."""
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS // 2) for x in ("brief_a", "brief_b"))
-        keep = pa.array(((a ^ b) < 16).sum(axis=1) + ((a ^ b) & 15 == 0).sum(axis=1) >= ALIKE)
-        yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-
-
-def _hubs(members: DataFrame, slots: int, turn: int) -> DataFrame:
-    """Up to `slots` members of each bucket, others in each turn."""
-    slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(slots))
-    return members.groupBy("key", slot.alias("slot")).agg(F.max_by(F.struct("id", "n", "label"), F.xxhash64("id", "key", F.lit(turn))).alias("hub"))
-
-
-def _pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
-    """Members and hubs of a bucket that lie in different groups and are of similar size."""
-    near = members.join(hubs, "key").where(f"label != hub.label and least(n, hub.n) * 100 >= greatest(n, hub.n) * {percent}")
-    return near.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct()
+def _pairs(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs from the same bucket but different groups, of similar size and with similar sketches."""
+    size = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
+    near = some.alias("a").join(others.alias("b"), F.expr(f"a.key = b.key and a.label != b.label and {size} and {MAY_LINK}"))
+    return near.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -124,39 +111,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     (whether it is that document). NULL texts and texts without words have no shingles and
     link with nothing; a text of fewer words than a shingle is one shingle.
 
-    Equal sets count once. The first turn compares all members of each bucket with one of them, so
-    a large group of copies costs a comparison or two for each copy, never all pairs. Buckets that
-    still hold several groups take further turns, in which a few members speak for each group and
-    are compared with up to HUBS others, until a turn confirms no link. Similar sets share ten
-    buckets on average, and a bucket of a few members compares them all.
+    Equal sets count once. First, all members of each bucket are compared with one of them, which
+    joins most of a large group of copies at a comparison or two for each copy. Then every pair of
+    a bucket whose members are still in different groups is compared, so that a text which is
+    similar to a single member of a large group finds it.
     """
     docs = docs.select("doc_id", "text")
-    kind = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief binary"
+    kind = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief array<long>"
     sketched = saved(docs.mapInArrow(_sketch(shingle_words), kind), "sketches")
     sets = sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
     sets = saved(sets.agg(F.min_by(F.struct("n_shingles", "bands", "brief"), "doc_id").alias("x"), F.min("doc_id").alias("id")).select("set_a", "set_b", "id", "x.*"), "shingle-sets")
-    members = sets.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("key"), F.col("id").alias("label"))
+    members = sets.select("id", F.col("n_shingles").alias("n"), "brief", F.explode("bands").alias("key"), F.col("id").alias("label"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
     members = saved(members.join(shared, "key", "left_semi"), "bucket-members")
     texts = saved(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
-    briefs = sets.select("id", "brief")
-    links, groups, turn, open_ = None, None, 0, members
-    while True:
-        pairs = _pairs(open_, _hubs(open_, HUBS if turn else 1, turn), percent)
-        pairs = pairs.join(briefs.toDF("a", "brief_a"), "a").join(briefs.toDF("b", "brief_b"), "b").mapInArrow(_alike, "a long, b long")
+
+    def links(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-        found = saved(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
-        if turn and found.isEmpty():
-            break
-        links = links.union(found) if links else found
-        groups = components(links)
-        turn += 1
-        grouped = members.drop("label").join(groups.withColumnRenamed("component", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        speakers = grouped.groupBy("key", "label", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(SPEAKERS)).alias("slot"))
-        speakers = speakers.agg(F.max_by(F.struct("id", "n"), F.xxhash64("id", "key", F.lit(turn))).alias("x")).select("key", "label", "x.*")
-        speakers = saved(speakers, "bucket-groups")
-        several = speakers.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-        open_ = speakers.join(several, "key", "left_semi")
+        return saved(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
+
+    hubs = members.groupBy("key").agg(F.max_by(F.struct("id", "n", "brief", "label"), F.xxhash64("id", "key")).alias("hub")).select("key", "hub.*")
+    first = links(_pairs(members, hubs, percent))
+    groups = components(first).withColumnRenamed("component", "label")
+    members = members.drop("label").join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    largest = members.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key")
+    largest = largest.agg(F.max_by("label", F.struct("size", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    members = saved(members.join(largest.drop("groups"), "key"), "open-buckets")
+    # Of two members in different groups, one at least is outside the bucket's largest group.
+    groups = components(first.union(links(_pairs(members, members.where("label != largest"), percent))))
     classes = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     return sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id",

@@ -63,6 +63,18 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert sorted(map(tuple, near_duplicates(_frame(spark, texts)).collect())) == want
 
 
+def test_text_similar_to_one_member_of_a_large_group(spark):
+    """Made-up texts: 1024 differ in ten words that have two forms each; eight more reach 75 % with one of them only."""
+    base = [f"word{k}" for k in range(210)]
+    texts = [[f"{w}-{i >> k // 10 & 1}" if k % 10 == 5 and k < 100 else w for k, w in enumerate(base)] for i in range(1024)]
+    texts += [texts[i][:150] + [f"new{i}-{k}" for k in range(25)] + texts[i][175:] for i in range(100, 900, 100)]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in texts]
+    for i, x in enumerate(sets[1024:], 1):
+        assert [k for k, y in enumerate(sets[:1024]) if 100 * len(x & y) >= 75 * len(x | y)] == [100 * i]
+    found = near_duplicates(_frame(spark, [" ".join(w) for w in texts])).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 1032
+
+
 def test_benchmark_hits_equal_plain_search(spark, texts):
     items = [("a", texts[11]), ("b", "Ab1 the2"), ("c", None), ("d", ",;"), (None, "one"), ("e", "one"), ("f", " ".join((texts[20] or "").split()[:40]))]
     want = []
