@@ -1,8 +1,9 @@
 """Main text of web pages by scoring the tree of elements.
 
 Paragraphs pass points for their length and commas to the elements around them, the nearest
-getting most; an element's points are discounted by the share of its text inside links. The
-best container is kept together with siblings that score well.
+getting most; an element's points are discounted by the share of its text inside links. From the
+best container, the article reaches up to the outermost element around it that is mainly text. All
+of that is kept but page furniture and lists of links.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li main ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Elements that are a menu rather than text if most of their text is in links.
+LISTING = frozenset("div section ul ol dl table".split())
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("table ul ol dl article section div main body html blockquote".split())
@@ -163,16 +166,20 @@ def main_text(page: str | None) -> str:
     nodes = [x for x in _score(root) if x.points > 0 and x.tag in BLOCKS]
     if not nodes:
         return "\n".join(_blocks([root]))
-    worth = lambda x: x.points * (1 - x.linked / max(x.text, 1))
-    best = max(nodes, key=worth)
-    if not best.parent:
-        return "\n".join(_blocks([best]))
-    least = max(worth(best) / 5, 1)
-    kept = [
-        x for x in best.parent.children
-        if x is best or isinstance(x, _Node) and x.tag in BLOCKS and 4 * x.linked < max(x.text, 1) and (worth(x) >= least or x.tag in ("p", "h1", "h2", "h3") and x.text)
-    ]
-    return "\n".join(_blocks(kept))
+    top = up = max(nodes, key=lambda x: x.points * (1 - x.linked / max(x.text, 1)))
+    above = [up]
+    while up := up.parent:
+        above.append(up)
+    named = [x for x in above if x.tag in ("article", "main")]
+    for x in named[-1:] or above:
+        if not named and 2 * x.linked > x.text:
+            break
+        top = x
+    todo = [top]
+    for node in todo:
+        node.children = [x for x in node.children if isinstance(x, str) or x.tag not in LISTING or 2 * x.linked <= x.text]
+        todo.extend(x for x in node.children if isinstance(x, _Node))
+    return "\n".join(_blocks([top]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from collections import Counter
 
 from cohortkb.llm.languages import identify_languages
 from cohortkb.llm.lines import remove_repeated_lines
-from cohortkb.llm.main_text import extract_main_text
+from cohortkb.llm.main_text import extract_main_text, main_text
 from cohortkb.llm.substrings import remove_repeated_passages
 from cohortkb.llm.toxicity import toxic_spans
 
@@ -91,6 +91,14 @@ def test_article_of_a_page(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {1: "A & B\nFirst text, with bold words, and more.\nSecond.", 2: "", 3: ""}
 
 
+def test_article_is_kept_whole():
+    long = "A long text, with commas, and more words than all others. " * 9
+    page = f"<body><div class=menu>Home</div><article><h1>T</h1><p>Intro.</p><div><div><p>{long}</p></div></div><h4>More</h4><ul><li>One</li></ul><div>End</div></article><p>Out"
+    assert main_text(page).split("\n") == ["T", "Intro.", long.strip(), "More", "One", "End"]
+    page = f"<body><div><h2>T</h2><div><p>Intro.</div><div><div><p>{long}</div></div><blockquote>Said</blockquote><ul><li><a href=x>Other page</a></ul></div>"
+    assert main_text(page).split("\n") == ["T", "Intro.", long.strip(), "Said"]
+
+
 def test_empty_tables(spark):
     none = _frame(spark, [None]).limit(0)
     labelled = spark.createDataFrame([], "text string, lang string, toxic int")
