@@ -23,18 +23,21 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title xmp noframes".split())
-DROPPED = RAW | frozenset(
-    "head nav header footer aside form noscript template iframe object svg canvas button select dialog menu audio video".split()
-)
-BLOCKS = frozenset(
+DROPPED = RAW | frozenset("head noscript template iframe object svg canvas button select audio video".split())
+#: Elements of page furniture, dropped unless the article is in them.
+AROUND = frozenset("nav header footer aside form dialog menu".split())
+#: Elements that are a menu rather than text if most of their text is in links.
+LISTING = frozenset("div section ul ol dl table".split())
+IN_HEAD = RAW | frozenset("base link meta noscript template".split())
+BLOCKS = AROUND | frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li main ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that are a menu rather than text if most of their text is in links.
-LISTING = frozenset("div section ul ol dl table".split())
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-SCOPES = frozenset("table ul ol dl article section div main body html blockquote".split())
+SCOPES = AROUND | frozenset("table ul ol dl article section div main body html blockquote".split())
+#: Names that only say whether a layout has some part, such as no-sidebar.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-][\w-]+", re.I)
 #: Words in class, id or role that name page furniture.
 FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
@@ -44,23 +47,25 @@ FURNITURE = re.compile(
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "points", "text", "linked")
+    __slots__ = ("tag", "parent", "children", "points", "text", "linked", "marked", "prose", "titled")
 
     def __init__(self, tag: str, parent: _Node | None):
         self.tag, self.parent = tag, parent
         self.children: list[_Node | str] = []
         self.points, self.text, self.linked = 0.0, 0, 0
+        self.marked, self.prose, self.titled = False, 0, False
 
 
 def _parse(page: str) -> _Node:
-    """The tree of elements without dropped ones; texts are decoded, and tags may be missing."""
+    """The tree of elements, with page furniture marked; texts are decoded, and tags may be missing."""
     root = node = _Node("html", None)
-    at = skip = 0
-    skipped = ""
+    at = 0
     while True:
         m = _TAG.search(page, at)
         text = page[at : m.start() if m else len(page)]
-        if text and not skip:
+        if text:
+            if node.tag == "head" and text.strip():
+                node = node.parent
             node.children.append(html.unescape(text))
         if not m:
             return root
@@ -68,25 +73,19 @@ def _parse(page: str) -> _Node:
         if not m[2]:
             continue
         tag = m[2].lower()
-        if skip:
-            if tag == skipped:
-                skip += -1 if m[1] else 1
-            continue
         if m[1]:
             up = node
-            while up is not root and up.tag != tag and not (tag not in BLOCKS and up.tag in BLOCKS):
+            while up is not root and up.tag != tag and not (tag not in BLOCKS | DROPPED and up.tag in BLOCKS):
                 up = up.parent
             if up.tag == tag and up is not root:
                 node = up.parent
             continue
-        names = _NAMES.findall(m[3]) if m[3] else ()
-        if tag in DROPPED or (tag not in ("html", "body", "main", "article") and any(FURNITURE.search("".join(x)) for x in names)):
-            if tag in RAW:
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
-            elif tag not in VOID and not m[3].endswith("/"):
-                skip, skipped = 1, tag
+        if tag in RAW:
+            end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
             continue
+        if node.tag == "head" and tag not in IN_HEAD:
+            node = node.parent
         ends = {"p"} if tag in BLOCKS and tag != "p" else {"p"} if tag == "p" else set()
         ends = ends | ENDS.get(tag, set())
         up, last = node, None
@@ -100,10 +99,42 @@ def _parse(page: str) -> _Node:
             node = last.parent
         new = _Node(tag, node)
         node.children.append(new)
-        if tag not in VOID:
+        names = _NAMES.findall(m[3]) if m[3] and tag not in ("html", "body", "main", "article") else ()
+        new.marked = tag in DROPPED | AROUND or any(FURNITURE.search(LAYOUT.sub("", "".join(x))) for x in names)
+        if tag not in VOID and not (tag in DROPPED and m[3].endswith("/")):
             node = new
 
 
+def _prune(root: _Node) -> None:
+    """Take marked elements out of the tree, but not one that the article is in.
+
+    That is one with most of the page's text outside links and headings, if it also has the title or
+    if hardly any such text is left without it. Long comments below a short article have neither.
+    """
+    nodes = [root]
+    for node in nodes:
+        node.children = [x for x in node.children if isinstance(x, str) or x.tag not in DROPPED]
+        nodes.extend(x for x in node.children if isinstance(x, _Node))
+    for node in reversed(nodes):
+        inner = [x for x in node.children if isinstance(x, _Node)]
+        node.titled = node.tag in ("h1", "main") or any(x.titled for x in inner)
+        if node.tag not in ("a", "h1", "h2", "h3", "h4", "h5", "h6"):
+            node.prose = sum(x.prose if isinstance(x, _Node) else len(x.strip()) for x in node.children)
+    around = [root]
+    for top in around:
+        marked, todo = [], [top]
+        for node in todo:
+            for x in node.children:
+                if isinstance(x, _Node):
+                    (marked if x.marked else todo).append(x)
+        left = top.prose - sum(x.prose for x in marked)
+        for x in marked:
+            if 2 * x.prose > top.prose and (x.titled or 20 * left < x.prose):
+                around.append(x)
+            else:
+                x.parent.children.remove(x)
+
+
 def _score(root: _Node) -> list[_Node]:
     """Add up text lengths and pass each paragraph's points upwards; all elements are returned."""
     nodes = [root]
@@ -163,6 +194,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = _parse(page)
+    _prune(root)
     nodes = [x for x in _score(root) if x.points > 0 and x.tag in BLOCKS]
     if not nodes:
         return "\n".join(_blocks([root]))

@@ -99,6 +99,14 @@ def test_article_is_kept_whole():
     assert main_text(page).split("\n") == ["T", "Intro.", long.strip(), "Said"]
 
 
+def test_furniture_ends_where_its_element_does():
+    long = "A long text, with commas, and more words. " * 9
+    assert main_text(f"<article><p class=notice>Note<p>{long}<ul><li class=share>Share<li>Point</ul>").split("\n") == [long.strip(), "Point"]
+    for around in ("div class='page no-sidebar'", "div class='page sidebar'", "form", "head"):
+        assert main_text(f"<{around}><h1>T</h1><p>{long}</p><div class=ad>Buy</div>").split("\n") == ["T", long.strip()]
+    assert main_text(f"<h1>T</h1><p>Short, but the article.</p><div id=comments><p>{long}</p></div>").split("\n") == ["T", "Short, but the article."]
+
+
 def test_empty_tables(spark):
     none = _frame(spark, [None]).limit(0)
     labelled = spark.createDataFrame([], "text string, lang string, toxic int")
