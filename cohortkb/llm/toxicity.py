@@ -8,12 +8,12 @@ then give each word's probability, the offending spans and the document's score.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from cohortkb.llm.samples import labelled_sample
@@ -131,18 +131,14 @@ def fit(sample: pa.Table, turns: int = 24, rate: float = 1.0) -> Model | None:
     return Model(*parts)
 
 
-def _score(model: Model, least: float):
-    """Tag a batch; votes too weak to matter are left out of what is sent to the tasks."""
-    packed = zlib.compress(np.where(np.abs(model.votes) < 0.1, 0, model.votes).astype(np.float16).tobytes())
-    bias, moves = model.bias, model.moves
-
+def _score(shared: Broadcast[Model], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes = np.frombuffer(zlib.decompress(packed), np.float16).astype(np.float32)
+        model = shared.value
         for batch in slices(batches):
             n = batch.num_rows
             words, codes = _features(batch.column("text"))
             text = np.repeat(np.arange(n), words.counts)
-            chance, _, _ = marginals(votes[codes].sum(axis=1, dtype=np.float64) + bias, text, moves)
+            chance, _, _ = marginals(model.votes[codes].sum(axis=1, dtype=np.float64) + model.bias, text, model.moves)
             score = np.zeros(n)
             np.maximum.at(score, text, chance)
             hit = np.flatnonzero(chance >= least)
@@ -160,7 +156,7 @@ def _score(model: Model, least: float):
     return run
 
 
-def toxic_spans(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1000, least: float = 0.3) -> DataFrame:
+def toxic_spans(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1500, least: float = 0.3) -> DataFrame:
     """Find toxic words in each document and score it by the likeliest of them.
 
     `docs` has `doc_id` (long) and `text`; `labelled` has `text` and `toxic` (0 or 1). The model is
@@ -170,4 +166,5 @@ def toxic_spans(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1000, l
     missing from `labelled`, all texts have score 0 and no spans.
     """
     model = fit(labelled_sample(labelled, "toxic", sample_rows)) or Model(np.zeros(CODES), np.full(1, -1e3), np.zeros((2, 2)))
-    return docs.select("doc_id", "text").mapInArrow(_score(model, least), "doc_id long, score double, spans array<struct<start: long, end: long>>")
+    shared = docs.sparkSession.sparkContext.broadcast(Model(model.votes.astype(np.float32), model.bias, model.moves))
+    return docs.select("doc_id", "text").mapInArrow(_score(shared, least), "doc_id long, score double, spans array<struct<start: long, end: long>>")

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
+from cohortkb.llm import toxicity
 from cohortkb.llm.languages import identify_languages
 from cohortkb.llm.lines import remove_repeated_lines
 from cohortkb.llm.main_text import extract_main_text, main_text
@@ -82,6 +85,13 @@ def test_languages_and_toxic_words(spark):
     assert [tuple(x) for x in got[3].spans] == [(len(english) + 1, len(english) + 10)]
 
 
+def test_weak_votes_count_together(spark, monkeypatch):
+    model = toxicity.Model(np.full(toxicity.CODES, 0.09), np.full(1, -1.0), np.zeros((2, 2)))
+    monkeypatch.setattr(toxicity, "fit", lambda sample: model)
+    labelled = spark.createDataFrame([], "text string, toxic int")
+    assert abs(toxic_spans(_frame(spark, ["word"]), labelled).first().score - 1 / (1 + np.exp(0.64))) < 1e-4
+
+
 def test_article_of_a_page(spark):
     page = (
         "<html><head><title>t</title></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1>"
