@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkb.llm.shared_keys import SharedKeys, among, bucket_count, dealt, flat
+from cohortkb.llm.shared_keys import SharedKeys, among, dealt, flat
 from cohortkb.llm.words import Words, find_words, joined_spans, signed, span_hashes, span_hashes_without
 
 PLACE = ["doc", "slice", "row", "no"]
@@ -162,8 +162,9 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
     others; of rows that repeat an id or a whole document, the first in a fixed order counts as
     earlier.
     """
-    shared = SharedKeys(bucket_count(docs), exact=False)
-    slices = dealt(docs).groupBy("slice")
+    rows, buckets = dealt(docs)
+    shared = SharedKeys(buckets, exact=False)
+    slices = rows.groupBy("slice")
     place = "doc long not null, slice int not null, row int not null, no int not null"  # else joins add filters, and equal steps run twice
     firsts = slices.applyInArrow(_earliest, f"line long not null, {place}").groupBy("line").agg(F.min(F.struct(*PLACE)).alias("at"))
     firsts = firsts.select("line", "at.slice", "at.row", "at.no")

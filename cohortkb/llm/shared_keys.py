@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 from cohortkb.llm.words import lists
 
 SLICE_BYTES = 4 << 20
+#: Slices of text for each bucket of keys: with a key for every word, some three million keys.
+BUCKET_SLICES = 4
 ANSWER = "slice int, codes array<long>"
 
 
-def dealt(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and the `slice` of each row, about SLICE_BYTES of text in a slice."""
+def dealt(docs: DataFrame) -> tuple[DataFrame, int]:
+    """`doc_id`, `text` and the `slice` of each row, about SLICE_BYTES of text in a slice; and how many buckets suit the keys."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(size // SLICE_BYTES, 2 * spark.sparkContext.defaultParallelism)
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("slice"))
+    buckets = max(n // BUCKET_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("slice")), buckets
 
 
 def lists_by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray], slice_: int) -> pa.Table:
@@ -103,7 +106,3 @@ class SharedKeys:
             return pa.table({"slice": rows.column("slice"), "codes": lists(keys[hit], cuts)}).filter(pa.array(np.diff(cuts) > 0))
 
         return sent.groupBy("bucket").applyInArrow(run, ANSWER)
-
-
-def bucket_count(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortkb.llm.shared_keys import SharedKeys, among, bucket_count, dealt, flat
+from cohortkb.llm.shared_keys import SharedKeys, among, dealt, flat
 from cohortkb.llm.words import find_words, joined_spans, span_hashes
 
 
@@ -68,8 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     `n_removed` and `text`, the words that stay with one space between them. NULL texts have no
     words; a row that comes twice repeats itself.
     """
-    rows = dealt(docs)
-    buckets = bucket_count(docs)
+    rows, buckets = dealt(docs)
     first, exact = SharedKeys(buckets, exact=False), SharedKeys(buckets, exact=True)
     block = (window + 1) // 2
     groups = rows.groupBy("slice")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from cohortkb.llm import toxicity
+from cohortkb.llm import shared_keys, toxicity
 from cohortkb.llm.languages import identify_languages
 from cohortkb.llm.lines import remove_repeated_lines
 from cohortkb.llm.main_text import extract_main_text, main_text
@@ -72,6 +72,13 @@ def test_passages_equal_plain_search(spark):
     assert sorted(map(tuple, remove_repeated_passages(_frame(spark, texts), size).collect())) == want
 
 
+def test_key_buckets_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "SLICE_BYTES", 100)
+    assert shared_keys.dealt(_frame(spark, ["x" * 1000] * 40))[1] == 100
+    test_lines_equal_plain_search(spark)
+    test_passages_equal_plain_search(spark)
+
+
 def test_languages_and_toxic_words(spark):
     english, german = "the cat and the other thing with that", "der Hund und die andere Sache mit einem"
     labelled = spark.createDataFrame([(f"{english} {i}", "en") for i in range(20)] + [(f"{german} {i}", "de") for i in range(20)], "text string, lang string")
