@@ -25,7 +25,11 @@ BANDS, ROWS = 32, 4
 #: below 5, so that one in some millions stays below; of unrelated sets, 8 agree.
 ALIKE = 74
 #: Whether the sketches of members a and b leave room for a similarity of 0.75: each long has one bit of 64 bins.
-MAY_LINK = f"{BANDS * ROWS} - " + " - ".join(f"bit_count({' | '.join(f'(a.brief[{k}] ^ b.brief[{k}])' for k in range(half, 8, 2))})" for half in (0, 1)) + f" >= {ALIKE}"
+MAY_LINK = f"{BANDS * ROWS} - " + " - ".join(f"bit_count({' | '.join(f'(a.b{k} ^ b.b{k})' for k in range(half, 8, 2))})" for half in (0, 1)) + f" >= {ALIKE}"
+#: Longs of a set's parity: each shingle flips one of their bits.
+PARITY = 16
+#: Bits in which the parities of a and b differ: never more than there are shingles in only one of the sets.
+DIFFERING = " + ".join(f"bit_count(a.p{k} ^ b.p{k})" for k in range(PARITY))
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +60,13 @@ def sketches(values: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
     return out.reshape(n, bins)
 
 
+def parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Parity of each set, one row of PARITY longs."""
+    n, bits = len(offsets) - 1, 64 * PARITY
+    at = np.repeat(np.arange(n) * bits, np.diff(offsets)) + (mixed(values, 77) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=n * bits) & 1).astype(bool)).view(np.int64).reshape(n, PARITY)
+
+
 def _sketch(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -72,9 +83,13 @@ def _sketch(size: int):
             a, b = total[:, offsets[1:]] - total[:, offsets[:-1]]
             full = sizes > 0
             cuts = np.concatenate([[0], np.cumsum(full * BANDS)])
+            each = np.arange(len(sizes) + 1)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), lists(signed(mixed(keys[full].ravel())), cuts), lists(brief.ravel(), np.arange(len(brief) + 1) * 8)],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "brief"],
+                [
+                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(signed(a)), pa.array(signed(b)), lists(signed(mixed(keys[full].ravel())), cuts),
+                    lists(brief.ravel(), each * 8), lists(parities(values, offsets).ravel(), each * PARITY),
+                ],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "brief", "parity"],
             )
 
     return run
@@ -96,9 +111,15 @@ def _confirm(size: int, percent: int):
 
 
 def _pairs(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs from the same bucket but different groups, of similar size and with similar sketches."""
+    """Pairs from the same bucket but different groups, of similar size, sketch and parity.
+
+    Sets of m and n shingles reach a similarity of p % if at most (m + n) * (100 - p) / (100 + p) are in only one of them.
+    """
     size = f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"
-    near = some.alias("a").join(others.alias("b"), F.expr(f"a.key = b.key and a.label != b.label and {size} and {MAY_LINK}"))
+    apart = f"({DIFFERING}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
+    longs = [F.coalesce(F.col(name)[k], F.lit(0)).alias(f"{name[0]}{k}") for name, n in (("brief", 8), ("parity", PARITY)) for k in range(n)]
+    some, others = (x.select("key", "id", "n", "label", *longs) for x in (some, others))
+    near = some.alias("a").join(others.alias("b"), F.expr(f"a.key = b.key and a.label != b.label and {size} and {MAY_LINK} and {apart}"))
     return near.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
 
 
@@ -117,11 +138,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     similar to a single member of a large group finds it.
     """
     docs = docs.select("doc_id", "text")
-    kind = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief array<long>"
+    kind = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief array<long>, parity array<long>"
     sketched = saved(docs.mapInArrow(_sketch(shingle_words), kind), "sketches")
     sets = sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
-    sets = saved(sets.agg(F.min_by(F.struct("n_shingles", "bands", "brief"), "doc_id").alias("x"), F.min("doc_id").alias("id")).select("set_a", "set_b", "id", "x.*"), "shingle-sets")
-    members = sets.select("id", F.col("n_shingles").alias("n"), "brief", F.explode("bands").alias("key"), F.col("id").alias("label"))
+    sets = saved(sets.agg(F.min_by(F.struct("n_shingles", "bands", "brief", "parity"), "doc_id").alias("x"), F.min("doc_id").alias("id")).select("set_a", "set_b", "id", "x.*"), "shingle-sets")
+    members = sets.select("id", F.col("n_shingles").alias("n"), "brief", "parity", F.explode("bands").alias("key"), F.col("id").alias("label"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
     members = saved(members.join(shared, "key", "left_semi"), "bucket-members")
     texts = saved(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
@@ -130,7 +151,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
         sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return saved(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
 
-    hubs = members.groupBy("key").agg(F.max_by(F.struct("id", "n", "brief", "label"), F.xxhash64("id", "key")).alias("hub")).select("key", "hub.*")
+    hubs = members.groupBy("key").agg(F.max_by(F.struct("id", "n", "brief", "parity", "label"), F.xxhash64("id", "key")).alias("hub")).select("key", "hub.*")
     first = links(_pairs(members, hubs, percent))
     groups = components(first).withColumnRenamed("component", "label")
     members = members.drop("label").join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
