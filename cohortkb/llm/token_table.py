@@ -19,6 +19,8 @@ from cohortkb.llm.encode import encoder
 from cohortkb.llm.words import lists, slices
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>"
+#: Text encoded at a time, and text in each file.
+BATCH_BYTES, FILE_BYTES = 256 << 10, 64 << 20
 WRITER = {
     "compression": "zstd",
     "parquet.enable.dictionary": "true",
@@ -31,7 +33,7 @@ WRITER = {
 def _encode(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             ids, cuts = own.encode(batch.column("text"), end_id)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(cuts)), lists(ids.view(np.int32), cuts)], ["doc_id", "n_tokens", "ids"])
 
@@ -44,8 +46,8 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     `tokenizer` is a tokenizer file that all executors can read. A NULL or empty text gives
     `end_id` alone. Rows without an id come first; repeated ids stay as separate rows.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(size // FILE_BYTES, 4 * docs.sparkSession.sparkContext.defaultParallelism)
     ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(_encode(tokenizer, end_id), SCHEMA).write.options(**WRITER).parquet(path)
 

@@ -131,9 +131,9 @@ def fit(sample: pa.Table, turns: int = 24, rate: float = 1.0) -> Model | None:
     return Model(*parts)
 
 
-def _score(shared: Broadcast[Model], least: float):
+def _score(shared: Broadcast[tuple[np.ndarray, np.ndarray, np.ndarray]], least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = Model(*shared.value)
         for batch in slices(batches):
             n = batch.num_rows
             words, codes = _features(batch.column("text"))
@@ -166,5 +166,6 @@ def toxic_spans(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1500, l
     missing from `labelled`, all texts have score 0 and no spans.
     """
     model = fit(labelled_sample(labelled, "toxic", sample_rows)) or Model(np.zeros(CODES), np.full(1, -1e3), np.zeros((2, 2)))
-    shared = docs.sparkSession.sparkContext.broadcast(Model(model.votes.astype(np.float32), model.bias, model.moves))
+    # Plain arrays: a broadcast is read by workers that may not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.votes.astype(np.float32), model.bias, model.moves))
     return docs.select("doc_id", "text").mapInArrow(_score(shared, least), "doc_id long, score double, spans array<struct<start: long, end: long>>")

@@ -33,7 +33,16 @@ _LOWER[0x41:0x5B] += 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers: dict[int, np.ndarray] = {}
+
+
+class _Kept(dict):
+    """A cache of this process: functions are sent to tasks without its contents."""
+
+    def __reduce__(self):
+        return dict, ()
+
+
+_powers = _Kept()
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
