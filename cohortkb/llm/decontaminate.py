@@ -120,7 +120,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 13, percent:
     prints = prints.select(F.explode("prints").alias("print")).distinct()
     counted = saved(docs.mapInArrow(_fingerprints(lengths, "doc_id"), "doc_id long, n_words long, prints array<long>"), "fingerprints")
     shared = counted.select("doc_id", F.explode("prints").alias("print")).join(prints, "print", "left_semi")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("print").alias("shared"))
+    shared = shared.groupBy("doc_id").agg(F.collect_set("print").alias("shared"))
     candidates = docs.join(shared, "doc_id").mapInArrow(_extend(lengths), "doc_id long, start long, length int, hash long")
     found = candidates.join(windows, ["length", "hash"])
     covered = F.aggregate(

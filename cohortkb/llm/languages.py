@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkb.llm.samples import labelled_sample
 from cohortkb.llm.words import LETTERS, lowered, slices, text_bytes, words_in
@@ -93,12 +94,12 @@ def _identify(names: list[str], tables: np.ndarray, most: int, penalty: float):
             text, which = np.nonzero(share > 0)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             parts = pa.StructArray.from_arrays([pa.array(np.array(names, object)[which], pa.string()), pa.array(share[text, which])], ["lang", "share"])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), parts)], ["doc_id", "languages"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), parts)], ["row", "languages"])
 
     return run
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int = 600, most: int = 3, penalty: float = 3.0) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int = 600, most: int = 3, penalty: float = 3.0, whole_rows: bool = False) -> DataFrame:
     """Estimate which languages each document is written in, and in which proportions.
 
     `docs` has `doc_id` (long) and `text`; `labelled` has `text` and `lang`. The likelihoods are
@@ -107,16 +108,18 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample_rows: int =
     log-likelihood by `penalty` times the logarithm of the number of words. Returns `doc_id`,
     `lang_pred` (the language with the largest share), `score` (that share) and `languages`
     (pairs of `lang` and `share`). A NULL text, one without a letter, and any text when
-    nothing is labelled give `und` with score 0.
+    nothing is labelled give `und` with score 0. With `whole_rows`, the struct `row` with all columns
+    of `docs` takes the place of `doc_id`, so that no join is needed to go on with the documents.
     """
     names, tables = fit(labelled_sample(labelled, "lang", sample_rows))
-    kind = "doc_id long, languages array<struct<lang: string, share: double>>"
-    readable = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
+    parts = "array<struct<lang: string, share: double>>"
+    row = F.struct(*(docs[c] for c in docs.columns)) if whole_rows else F.col("doc_id")
+    readable = docs.select(row.alias("row"), F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
     if not names:
-        found = readable.select("doc_id", F.array().cast("array<struct<lang: string, share: double>>").alias("languages"))
+        found = readable.select("row", F.array().cast(parts).alias("languages"))
     else:
-        found = readable.mapInArrow(_identify(names, tables, most, penalty), kind)
+        found = readable.mapInArrow(_identify(names, tables, most, penalty), StructType([readable.schema["row"], *StructType.fromDDL(f"languages {parts}")]))
     top = F.try_element_at(F.array_sort("languages", lambda a, b: F.when(a.share > b.share, -1).when(a.share < b.share, 1).otherwise(0)), F.lit(1))
     return found.select(
-        "doc_id", F.coalesce(top.lang, F.lit(UNKNOWN)).alias("lang_pred"), F.least(F.coalesce(top.share, F.lit(0.0)), F.lit(1.0)).alias("score"), "languages"
+        F.col("row").alias("row" if whole_rows else "doc_id"), F.coalesce(top.lang, F.lit(UNKNOWN)).alias("lang_pred"), F.least(F.coalesce(top.share, F.lit(0.0)), F.lit(1.0)).alias("score"), "languages"
     )

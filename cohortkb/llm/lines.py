@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkb.llm.shared_keys import SharedKeys, among, dealt, flat
 from cohortkb.llm.words import Words, find_words, joined_spans, signed, span_hashes, span_hashes_without
@@ -138,9 +139,10 @@ def _keep(rows: pa.Table, kept: pa.Table) -> pa.Table:
     keep = (lines.last == lines.first) | _listed(lines, kept)
     texts = joined_spans(lines.words, lines.starts[keep], lines.ends[keep], lines.text[keep], b"\n")
     known = text.is_valid().to_numpy()
+    first = "row" if "row" in rows.column_names else "doc_id"
     return pa.table(
         {
-            "doc_id": lines.rows.column("doc_id"),
+            first: lines.rows.column(first),
             "n_lines": np.bincount(lines.text, minlength=n) * known,
             "n_removed": np.bincount(lines.text[~keep], minlength=n),
             "text": pc.if_else(pa.array(known), texts, pa.scalar(None, pa.string())),
@@ -148,7 +150,7 @@ def _keep(rows: pa.Table, kept: pa.Table) -> pa.Table:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, near_words: int = 8, whole_rows: bool = False) -> DataFrame:
     """Remove every line that equals an earlier line, or differs from one by a single word.
 
     `docs` has `doc_id` (long) and `text`. Lines end at line feeds and are compared by their words,
@@ -160,9 +162,13 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
     Returns one row per document: `doc_id`, `n_lines`, `n_removed` and `text` with the lines that
     stay, unchanged. A NULL text has no lines and stays NULL; rows without an id come after all
     others; of rows that repeat an id or a whole document, the first in a fixed order counts as
-    earlier.
+    earlier. With `whole_rows`, the struct `row` with all columns of `docs` but `text` takes the place
+    of `doc_id`, so that no join is needed to go on with the documents.
     """
-    rows, buckets = dealt(docs)
+    if whole_rows:
+        docs = docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"))
+    first = "row" if whole_rows else "doc_id"
+    rows, buckets = dealt(docs, *["row"] * whole_rows)
     shared = SharedKeys(buckets, exact=False)
     slices = rows.groupBy("slice")
     place = "doc long not null, slice int not null, row int not null, no int not null"  # else joins add filters, and equal steps run twice
@@ -173,4 +179,4 @@ def remove_repeated_lines(docs: DataFrame, near_words: int = 8) -> DataFrame:
         _candidates(near_words, shared), f"key long not null, gap int not null, line long not null, {place}"
     )
     kept = firsts.join(_near_earlier(members), "line", "left_anti")
-    return slices.cogroup(kept.groupBy("slice")).applyInArrow(_keep, "doc_id long, n_lines long, n_removed long, text string")
+    return slices.cogroup(kept.groupBy("slice")).applyInArrow(_keep, StructType([docs.schema[first]]).add("n_lines", "long").add("n_removed", "long").add("text", "string"))

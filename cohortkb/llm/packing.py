@@ -12,14 +12,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortkb.llm.encode import encoder
 from cohortkb.llm.words import lists, slices
-from cohortkb.llm.work import saved
 
-SCHEMA = "doc_id long, start long, length long, ids array<int>, doc_tokens long, part int, place long"
+SCHEMA = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+#: Bits of a sequence's id below its bucket, and below its task: a task numbers its sequences of a bucket from 0.
+BUCKET_BITS, TASK_BITS = 58, 34
 
 
 def piece_lengths(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,15 +36,15 @@ def _pack(tokenizer: str, end_id: int, longest: int):
             ids, cuts = own.encode(batch.column("text"), end_id)
             lengths, doc = piece_lengths(np.diff(cuts), longest)
             ends = np.cumsum(lengths)
-            place = np.zeros(len(lengths), np.int64)
-            for bucket in np.unique(lengths).tolist():
-                mine = np.flatnonzero(lengths == bucket)
-                place[mine] = made[bucket.bit_length()] + np.arange(len(mine))
-                made[bucket.bit_length()] += len(mine)
+            sequence = np.zeros(len(lengths), np.int64)
+            for length in np.unique(lengths).tolist():
+                mine, bucket = np.flatnonzero(lengths == length), length.bit_length() - 1
+                sequence[mine] = (bucket << BUCKET_BITS) + (part << TASK_BITS) + made[bucket] + np.arange(len(mine))
+                made[bucket] += len(mine)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(doc)), pa.array(ends - lengths - cuts[doc]), pa.array(lengths), lists(ids.view(np.int32), np.append(0, ends)),
-                    pa.array(np.diff(cuts)[doc]), pa.array(np.full(len(doc), part, np.int32)), pa.array(place),
+                    pa.array(np.diff(cuts)[doc]), pa.array(sequence), pa.array(np.zeros(len(doc), np.int64)),
                 ],
                 [x.split()[0] for x in SCHEMA.split(", ")],
             )
@@ -56,13 +56,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     """Encode whole documents, add `end_id` to each, and pack them into sequences.
 
     `docs` has `doc_id` (long) and `text`; NULL and empty texts are packed as `end_id` alone.
-    `longest` is a power of two. Returns one row per sequence: `sequence_id` (counted without
-    gaps, bucket by bucket), `length`, `ids`, and the piece in it: `doc_id`, `start` (ids of its
-    document before it), `doc_tokens` and `offset` in the sequence, always 0.
+    `longest` is a power of two. Returns one row per sequence: the piece in it (`doc_id`, `start`:
+    ids of its document before it, `length`, `ids`, `doc_tokens`), `sequence_id` and `offset` in the
+    sequence, always 0. Ids of sequences are unique; in their order, those of one bucket follow each
+    other. They count up within each task that encoded documents, so nothing is shuffled, and they
+    depend on how `docs` is partitioned.
     """
-    pieces = saved(docs.select("doc_id", "text").mapInArrow(_pack(tokenizer, end_id, longest), SCHEMA), "sequences", compression="zstd")
-    made = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
-    first = made.select("length", "part", (F.sum("n").over(Window.orderBy("length", "part")) - F.col("n")).alias("first"))
-    return pieces.join(first, ["length", "part"]).select(
-        "doc_id", "start", "length", "ids", "doc_tokens", (F.col("first") + F.col("place")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
-    )
+    return docs.select("doc_id", "text").mapInArrow(_pack(tokenizer, end_id, longest), SCHEMA)

@@ -22,13 +22,13 @@ BUCKET_SLICES = 4
 ANSWER = "slice int, codes array<long>"
 
 
-def dealt(docs: DataFrame) -> tuple[DataFrame, int]:
-    """`doc_id`, `text` and the `slice` of each row, about SLICE_BYTES of text in a slice; and how many buckets suit the keys."""
+def dealt(docs: DataFrame, *more: str) -> tuple[DataFrame, int]:
+    """`doc_id`, `text`, columns named in `more` and the `slice` of each row, about SLICE_BYTES of text in a slice; and how many buckets suit the keys."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(size // SLICE_BYTES, 2 * spark.sparkContext.defaultParallelism)
     buckets = max(n // BUCKET_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("slice")), buckets
+    return docs.select("doc_id", "text", *more, F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("slice")), buckets
 
 
 def lists_by_bucket(bucket: np.ndarray, columns: dict[str, np.ndarray], slice_: int) -> pa.Table:

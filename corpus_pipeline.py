@@ -17,33 +17,61 @@ from cohortkb.session import load
 MAIN_LANGUAGE = 0.5
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`text`, the whole `row`, and as `doc_id` a hash of the id and the text.
+
+    It tells documents apart even if they repeat an id or have none; equal documents share it.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+
+
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a main language; a missing `lang` is filled with it."""
-    found = languages.identify_languages(docs, docs).where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE))
-    kept = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Keep documents with a main language; a missing `lang` is filled with it.
+
+    Each row is judged by its own text: NULL texts and those without letters go, repeated rows and
+    rows without an id are kept or dropped like any other.
+    """
+    found = languages.identify_languages(docs, docs, whole_rows=True).where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE))
+    return found.select(*((F.coalesce("row.lang", "lang_pred") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that came earlier; documents that lose all their words go."""
-    found = lines.remove_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]") | (F.col("n_removed") == 0))
-    kept = docs.drop("text", "n_chars").join(found.select("doc_id", "text", F.length("text").cast("long").alias("n_chars")), "doc_id")
-    return kept.select(docs.columns)
+    """Remove lines that came earlier; documents that lose all their words go.
+
+    Of equal rows, one keeps its lines. Rows without an id come after all others. Documents that
+    had no words before, NULL texts included, stay.
+    """
+    found = lines.remove_repeated_lines(docs, whole_rows=True).where(F.col("text").rlike(r"[^\x20\x09-\x0D]") | (F.col("n_removed") == 0))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates.
+
+    Equal rows count as one document, whatever their text. Apart from that, texts without words,
+    NULL ones included, have no duplicates; rows without an id are compared like any other.
+    """
+    keyed = _keyed(docs)
+    kept = near_duplicates.near_duplicates(keyed).where("kept").select("doc_id").distinct()
+    return keyed.select("doc_id", "row").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
-    hits = decontaminate.benchmark_hits(docs, load(spark, sf_dir, "benchmark"))
-    return docs.join(hits.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Drop documents that hold passages of the benchmark.
+
+    Each row is judged by its own text, also where ids repeat or are missing; NULL and empty texts stay.
+    """
+    keyed = _keyed(docs)
+    hits = decontaminate.benchmark_hits(keyed, load(spark, sf_dir, "benchmark")).where("contaminated")
+    return keyed.select("doc_id", "row").join(hits.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the remaining documents and pack them into training sequences."""
+    """Tokenize the remaining documents and pack them into training sequences.
+
+    Every row is packed, repeated ones and those without an id too; a NULL text is its end id alone.
+    """
     return pack(docs)
 
 

@@ -49,7 +49,7 @@ def test_sequences_hold_each_token_once(spark):
     want = _expected("byte_bpe_50k.json")
     rows = pack_documents(_frame(spark), _path("byte_bpe_50k.json"), 1, 256).collect()
     assert all(len(r.ids) == r.length <= 256 and r.length & (r.length - 1) == 0 and r.offset == 0 for r in rows)
-    assert sorted(r.sequence_id for r in rows) == list(range(len(rows)))
+    assert len({r.sequence_id for r in rows}) == len(rows)
     assert [r.length for r in sorted(rows, key=lambda r: r.sequence_id)] == sorted(r.length for r in rows)
     for i, ids in enumerate(want):
         mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
