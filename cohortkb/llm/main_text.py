@@ -26,7 +26,7 @@ RAW = frozenset("script style textarea title xmp noframes".split())
 DROPPED = RAW | frozenset("head noscript template iframe object svg canvas button select audio video".split())
 #: Elements of page furniture, dropped unless the article is in them.
 AROUND = frozenset("nav header footer aside form dialog menu".split())
-#: Elements that are a menu rather than text if most of their text is in links.
+#: Elements that are a menu rather than text if most of their text is in links, unless an article holds them.
 LISTING = frozenset("div section ul ol dl table".split())
 IN_HEAD = RAW | frozenset("base link meta noscript template".split())
 BLOCKS = AROUND | frozenset(
@@ -39,21 +39,35 @@ SCOPES = AROUND | frozenset("table ul ol dl article section div main body html b
 #: Names that only say whether a layout has some part, such as no-sidebar.
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-][\w-]+", re.I)
 #: Words in class, id or role that name page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)"
 )
+FURNITURE = re.compile(rf"(?:^|[\s_-]){_WORDS}(?:$|[\s_-])", re.I)
+#: Inside an article such a word must be a whole name: a share-price or related-work is text.
+WHOLE = re.compile(rf"(?:^|\s){_WORDS}(?:$|\s)", re.I)
+#: There, containers are also known by names made of such words and those for their shape, such as share-buttons.
+_SHAPE = r"(?:area|articles|bar|box|buttons?|container|form|icons?|left|links?|list|posts|right|section|slot|stories|unit|wrapper)"
+SHAPED = re.compile(rf"(?:^|\s)(?:(?:{_SHAPE}[_-])*(?!header|footer|notice){_WORDS}(?:[_-](?:{_SHAPE}|{_WORDS}))+)(?:$|\s)", re.I)
+CONTAINERS = frozenset("div section ul ol span dl table".split())
+
+
+def _is_furniture(tag: str, names: str, in_article: bool) -> bool:
+    names = LAYOUT.sub("", names)
+    if not in_article:
+        return bool(FURNITURE.search(names))
+    return bool(WHOLE.search(names) or tag in CONTAINERS and SHAPED.search(names))
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "points", "text", "linked", "marked", "prose", "titled")
+    __slots__ = ("tag", "parent", "children", "points", "text", "linked", "marked", "prose", "titled", "inside")
 
     def __init__(self, tag: str, parent: _Node | None):
         self.tag, self.parent = tag, parent
         self.children: list[_Node | str] = []
         self.points, self.text, self.linked = 0.0, 0, 0
         self.marked, self.prose, self.titled = False, 0, False
+        self.inside = bool(parent) and (parent.inside or parent.tag in ("article", "main"))
 
 
 def _parse(page: str) -> _Node:
@@ -100,7 +114,7 @@ def _parse(page: str) -> _Node:
         new = _Node(tag, node)
         node.children.append(new)
         names = _NAMES.findall(m[3]) if m[3] and tag not in ("html", "body", "main", "article") else ()
-        new.marked = tag in DROPPED | AROUND or any(FURNITURE.search(LAYOUT.sub("", "".join(x))) for x in names)
+        new.marked = tag in DROPPED | AROUND or any(_is_furniture(tag, "".join(x), new.inside) for x in names)
         if tag not in VOID and not (tag in DROPPED and m[3].endswith("/")):
             node = new
 
@@ -209,7 +223,7 @@ def main_text(page: str | None) -> str:
         top = x
     todo = [top]
     for node in todo:
-        node.children = [x for x in node.children if isinstance(x, str) or x.tag not in LISTING or 2 * x.linked <= x.text]
+        node.children = [x for x in node.children if isinstance(x, str) or x.inside or x.tag not in LISTING or 2 * x.linked <= x.text]
         todo.extend(x for x in node.children if isinstance(x, _Node))
     return "\n".join(_blocks([top]))
 

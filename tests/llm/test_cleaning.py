@@ -116,6 +116,18 @@ def test_article_is_kept_whole():
     assert main_text(page).split("\n") == ["T", "Intro.", long.strip(), "Said"]
 
 
+def test_article_text_under_names_like_furniture():
+    long = "A long text, with commas, and more words than all others. " * 9
+    kept = (
+        '<h2 class="section-header">Prices</h2><p class="share-price">Up by 3.</p><div class="social-history">Lives alone.</div>'
+        '<section id="related-work"><p>Others did.</p></section><h3>Sources</h3><ul><li><a href=x>First source</a></li><li><a href=y>Second</a></li></ul>'
+    )
+    gone = "".join(f'<div class="{x}">Gone</div>' for x in ("share", "ad", "share-buttons", "comments-area", "related posts", "newsletter-signup"))
+    want = ["T", long.strip(), "Prices", "Up by 3.", "Lives alone.", "Others did.", "Sources", "First source", "Second"]
+    for element in ("article", "main"):
+        assert main_text(f"<nav>Menu</nav><{element}><h1>T</h1><p>{long}</p>{kept}{gone}</{element}><div class='site-header'>Site</div>").split("\n") == want
+
+
 def test_furniture_ends_where_its_element_does():
     long = "A long text, with commas, and more words. " * 9
     assert main_text(f"<article><p class=notice>Note<p>{long}<ul><li class=share>Share<li>Point</ul>").split("\n") == [long.strip(), "Point"]
@@ -130,3 +142,4 @@ def test_empty_tables(spark):
     for found in (remove_repeated_lines(none), remove_repeated_passages(none), identify_languages(none, labelled), toxic_spans(none, labelled)):
         assert found.count() == 0
     assert identify_languages(_frame(spark, ["a"]), labelled).first().lang_pred == "und"
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
