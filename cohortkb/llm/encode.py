@@ -15,56 +15,48 @@ import tokenizers
 from cohortkb.llm.words import _BYTE, SPACED, span_hashes, text_bytes
 
 #: Distinct pieces kept in a worker; beyond it, the table starts anew.
-KEPT = 3_000_000
+KEPT = 1_500_000
 
 
-def _pieces(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Start of each piece: at a text's start, and where white space follows other characters.
+def solid_ends(data: np.ndarray) -> np.ndarray:
+    """Marks bytes that surely don't end white space.
 
-    Characters whose bytes begin with C2 or E1 to E3 may be white space beyond ASCII; after
-    those the text is not cut.
+    Characters whose bytes begin with C2 or E1 to E3 may be white space beyond ASCII.
     """
-    cut = np.zeros(len(data) + 1, bool)
     solid = SPACED[data]
     two, three = data == 0xC2, (data >= 0xE1) & (data <= 0xE3)
     solid[1:] &= ~two[:-1]
     solid[2:] &= ~three[:-2]
-    cut[1:-1] = solid[:-1] & ~SPACED[data[1:]]
+    return solid
+
+
+def _pieces(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Start of each piece: at a text's start, and where white space follows other characters."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = solid_ends(data)[:-1] & ~SPACED[data[1:]]
     cut[texts[:-1]] = True
     cut[-1] = False
     return np.flatnonzero(cut)
 
 
-class Encoder:
-    """Encodes texts with one tokenizer file and remembers the ids of each piece."""
+class Pieces:
+    """Remembers a list of numbers for each distinct piece of text that it has met."""
 
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = tokenizers.Tokenizer.from_file(path)
+    kind = np.uint32
+
+    def __init__(self):
         self.clear()
 
     def clear(self) -> None:
         self.known, self.which = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ends, self.ids = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
-
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        ends, ids = self._table()
-        self.ids = [ids, np.array([i for x in found for i in x], np.uint32)]
-        self.ends = [ends, ends[-1] + np.cumsum([len(x) for x in found])]
-        at = np.searchsorted(self.known, hashes)
-        self.known = np.insert(self.known, at, hashes)
-        self.which = np.insert(self.which, at, len(ends) - 1 + np.arange(len(hashes)))
+        self.ends, self.values = np.zeros(1, np.int64), np.zeros(0, self.kind)
 
-    def _table(self) -> tuple[np.ndarray, np.ndarray]:
-        self.ends, self.ids = [np.concatenate(self.ends)], [np.concatenate(self.ids)]
-        return self.ends[0], self.ids[0]
+    def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All numbers of the pieces, and how many each has."""
+        raise NotImplementedError
 
-    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, each followed by `end_id`, and the offset of each text's first."""
-        data, texts = text_bytes(column)
-        starts = _pieces(data, texts) if len(data) else np.zeros(0, np.int64)
-        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row in the table of each distinct piece, and which of these each piece is."""
         hashes, first, piece = np.unique(span_hashes(_BYTE[data], starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > KEPT:
             self.clear()
@@ -72,13 +64,40 @@ class Encoder:
         new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
         if len(new):
             raw = data.tobytes()
-            self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            values, sizes = self.learn([raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.which = np.insert(self.which, at[new], len(self.ends) - 1 + np.arange(len(new)))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self.values = np.concatenate([self.values, values.astype(self.kind)])
             at = np.searchsorted(self.known, hashes)
-        table_ends, ids = self._table()
-        row = self.which[at][piece] if len(hashes) else np.zeros(0, np.int64)
-        sizes = table_ends[row + 1] - table_ends[row]
-        done = np.concatenate([[0], np.cumsum(sizes)])
-        flat = ids[np.repeat(table_ends[row] - done[:-1], sizes) + np.arange(done[-1])]
+        return self.which[at] if len(hashes) else np.zeros(0, np.int64), piece
+
+    def listed(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the given rows in turn, and the offset of each row's first."""
+        sizes = self.ends[rows + 1] - self.ends[rows]
+        at = np.append(0, np.cumsum(sizes))
+        return self.values[np.repeat(self.ends[rows] - at[:-1], sizes) + np.arange(at[-1])], at
+
+
+class Encoder(Pieces):
+    """Encodes texts with one tokenizer file and remembers the ids of each piece."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = tokenizers.Tokenizer.from_file(path)
+
+    def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found])
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, each followed by `end_id`, and the offset of each text's first."""
+        data, texts = text_bytes(column)
+        starts = _pieces(data, texts) if len(data) else np.zeros(0, np.int64)
+        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        rows, piece = self.look_up(data, starts, ends)
+        flat, done = self.listed(rows[piece])
         cuts = done[np.searchsorted(starts, texts)]
         cuts[texts == len(data)] = done[-1]
         return np.insert(flat, cuts[1:], end_id), cuts + np.arange(len(cuts))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkb.llm import decontaminate, languages, lines, main_text, near_duplicates, packing, repetition, substrings, token_table, toxicity
+from cohortkb.llm import alignment, decontaminate, languages, lines, main_text, near_duplicates, packing, repetition, secrets, substrings, token_table, toxicity, whitening
 from cohortkb.session import load, new_work_dir
 
 #: Id added after each document's tokens.
@@ -96,3 +96,38 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack(load(spark, root, "documents")).mapInArrow(
         token_table.crc32s, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long"
     )
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens that two tokenizers find in each document and sum up their links."""
+    found = alignment.align_tokens(load(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whiten all embeddings along the 16 main directions of their spread: a row for each direction.
+
+    Entries are taken as whole numbers of 1/64, so that counts, sums and distances are exact.
+    """
+    rows = load(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = rows.where("vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    found, fit = whitening.whiten(rows.withColumn("vector", F.expr("transform(vector, x -> floor(64 * x) + 1000000L)")))
+    explained = F.array(*(F.lit(float(x)) for x in fit.explained)) if fit else F.array().cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n if fit else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("at") + 1).alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
+    )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Find passwords, keys and other secrets in each document."""
+    found = secrets.find_secrets(load(spark, root, "documents"))
+    known = F.filter("secrets", lambda x: x.kind != secrets.NOVEL)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))), ",")
+    counts = (F.expr(f"cast(size(filter(secrets, x -> x.kind = '{kind}')) as long) as n_{kind}") for kind in secrets.KNOWN)
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
