@@ -57,7 +57,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 class Aligner(Pieces):
     """Aligns pieces of text, each beginning with a space, and remembers the links of each."""
 
-    kind = np.int64
+    kind, most = np.int64, 1_000_000
 
     def __init__(self, byte_level: str, pieces: str):
         super().__init__()
@@ -121,8 +121,8 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
 
 
 #: One row for each slice of the corpus: its documents with how many pieces each has, these pieces, the links of each distinct
-#: piece, and in how many documents each pair of ids is linked.
-ALIGNED = "slice long, doc_ids array<long>, doc_pieces array<int>, pieces array<int>, sizes array<int>, links array<long>, pairs array<long>, docs array<int>"
+#: piece (with a pair's place in `pairs` for the pair itself), and in how many documents each pair of ids is linked.
+ALIGNED = "slice long, doc_ids array<long>, doc_pieces array<int>, pieces array<int>, sizes array<int>, links array<int>, pairs array<long>, docs array<int>"
 
 
 def _aligned(byte_level: str, pieces: str):
@@ -145,7 +145,7 @@ def _aligned(byte_level: str, pieces: str):
             done = np.cumsum(sizes)
             link = local[np.repeat(at[each % len(rows)] - done + sizes, sizes) + np.arange(done[-1] if len(done) else 0)]
             docs = np.bincount(_distinct(np.repeat(each // len(rows), sizes) * len(pairs) + link) % len(pairs), minlength=len(pairs))
-            values = [batch.column("doc_id"), *(pa.array(x, pa.int32()) for x in (count, piece, np.diff(at))), pa.array(links), pa.array(pairs[docs > 0]), pa.array(docs[docs > 0], pa.int32())]
+            values = [batch.column("doc_id"), *(pa.array(x, pa.int32()) for x in (count, piece, np.diff(at), local * 4 + (links & 3))), pa.array(pairs), pa.array(docs, pa.int32())]
             rows_ = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in values]
             yield pa.RecordBatch.from_arrays([pa.array([slice_]), *rows_], [x.split()[0] for x in ALIGNED.split(", ")])
             slice_ += 1
@@ -160,6 +160,7 @@ def _dealt(buckets: int):
         for batch in batches:
             for slice_, pairs, docs in zip(batch.column("slice").to_pylist(), batch.column("pairs"), batch.column("docs")):
                 pairs, docs = pairs.values.to_numpy(), docs.values.to_numpy()
+                pairs, docs = pairs[docs > 0], docs[docs > 0]  # others are in documents without tokens only
                 bucket = (mixed((pairs // PAIR).astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 found = lists_by_bucket(bucket[order], {"pairs": pairs[order], "docs": docs[order]}, 0)
@@ -181,12 +182,12 @@ def _totals(rows: pa.Table) -> pa.Table:
     return pa.table({"slice": rows.column("slice"), "pairs": of_slices, "totals": lists(marked, cuts)})
 
 
-def _groups(links: np.ndarray, at: np.ndarray) -> list[str]:
+def _groups(links: np.ndarray, pairs: np.ndarray, at: np.ndarray) -> list[str]:
     """The groups of each piece as text, each followed by a semicolon."""
     a_ends, b_ends = links & A_ENDS > 0, links & B_ENDS > 0
     closed = a_ends & b_ends
     group = np.cumsum(closed) - closed
-    ids = np.concatenate([(links >> 2)[a_ends] // PAIR, (links >> 2)[b_ends] % PAIR])
+    ids = np.concatenate([(pairs // PAIR)[links[a_ends] >> 2], (pairs % PAIR)[links[b_ends] >> 2]])
     place = np.concatenate([group[a_ends] * 2, group[b_ends] * 2 + 1])
     order = np.argsort(place, kind="stable")
     ids, place = ids[order], place[order]
@@ -199,18 +200,18 @@ def _groups(links: np.ndarray, at: np.ndarray) -> list[str]:
 def _counted(rows: pa.Table, totals: pa.Table) -> pa.Table:
     """Numbers and groups of each document of a slice."""
     doc_ids = rows.column("doc_ids").combine_chunks().flatten()
-    count, piece, sizes, links = (flat(rows.column(x)) for x in ("doc_pieces", "pieces", "sizes", "links"))
+    count, piece, sizes, links, pairs = (flat(rows.column(x)) for x in ("doc_pieces", "pieces", "sizes", "links", "pairs"))
     at, cuts = np.append(0, np.cumsum(sizes)), np.append(0, np.cumsum(count))
-    pairs, marked = flat(totals.column("pairs")), flat(totals.column("totals"))
-    order = np.argsort(pairs)
-    known = np.append(marked[order], 0)[np.searchsorted(pairs, links >> 2, sorter=order)]
+    known = np.zeros(len(pairs), np.int64)
+    known[np.searchsorted(pairs, flat(totals.column("pairs")))] = flat(totals.column("totals"))
+    known = known[links >> 2]
 
     def summed(values: np.ndarray) -> np.ndarray:
         each = np.diff(np.append(0, np.cumsum(values))[at])
         return np.diff(np.append(0, np.cumsum(each[piece]))[cuts])
 
     values = {"n_a": links & A_ENDS > 0, "n_b": links & B_ENDS > 0, "n_groups": links & 3 == 3, "n_links": np.ones(len(links), np.int64), "n_best": known & 1, "count_sum": known >> 1}
-    texts, which, ends = _groups(links, at), piece.tolist(), cuts.tolist()
+    texts, which, ends = _groups(links, pairs, at), piece.tolist(), cuts.tolist()
     groups = ["".join([texts[i] for i in which[a:b]])[:-1] for a, b in zip(ends, ends[1:])]
     return pa.table({"doc_id": doc_ids} | {k: summed(v.astype(np.int64)) for k, v in values.items()} | {"groups": pa.array(groups, pa.large_string()).cast(pa.string())})
 
@@ -231,4 +232,4 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     sent = aligned.select("slice", "pairs", "docs").mapInArrow(_dealt(buckets), "bucket int, slice long, pairs array<long>, docs array<int>")
     totals = sent.groupBy("bucket").applyInArrow(_totals, "slice long, pairs array<long>, totals array<long>")
     kind = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    return aligned.drop("pairs", "docs").groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(_counted, kind)
+    return aligned.drop("docs").groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(_counted, kind)

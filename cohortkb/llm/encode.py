@@ -14,10 +14,6 @@ import tokenizers
 
 from cohortkb.llm.words import _BYTE, SPACED, span_hashes, text_bytes
 
-#: Distinct pieces kept in a worker; beyond it, the table starts anew.
-KEPT = 1_500_000
-
-
 def solid_ends(data: np.ndarray) -> np.ndarray:
     """Marks bytes that surely don't end white space.
 
@@ -43,6 +39,8 @@ class Pieces:
     """Remembers a list of numbers for each distinct piece of text that it has met."""
 
     kind = np.uint32
+    #: Distinct pieces kept; beyond it, the table starts anew.
+    most = 1_500_000
 
     def __init__(self):
         self.clear()
@@ -58,7 +56,7 @@ class Pieces:
     def look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row in the table of each distinct piece, and which of these each piece is."""
         hashes, first, piece = np.unique(span_hashes(_BYTE[data], starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > KEPT:
+        if len(self.known) > self.most:
             self.clear()
         at = np.searchsorted(self.known, hashes)
         new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
