@@ -14,6 +14,7 @@ import tokenizers
 
 from cohortkb.llm.words import _BYTE, SPACED, span_hashes, text_bytes
 
+
 def solid_ends(data: np.ndarray) -> np.ndarray:
     """Marks bytes that surely don't end white space.
 
