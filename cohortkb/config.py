@@ -122,15 +122,25 @@ class RetrievalConfig:
     k: int = TOP_K
     lambda_mult: float = MMR_LAMBDA
     # Rows per block of the blocked similarity join: each co-group holds at most one query
-    # block and one document block, so these bound task memory at any table size.
-    query_block_rows: int = 16384
-    doc_block_rows: int = 16384
-    # Query rows scored per matrix product inside a block (bounds the score matrix).
-    score_rows: int = 1024
+    # block and one document block, so these bound task memory at any table size. Large blocks
+    # of equal size keep the copies of either side in the shuffle few.
+    query_block_rows: int = 65536
+    doc_block_rows: int = 65536
+    # Scores computed at a time inside a block.
+    tile_scores: int = 1 << 23
     # Blocks are split for parallelism only while they keep at least this many rows.
     min_block_rows: int = 512
 
 
+@dataclass(frozen=True)
+class GenerationConfig:
+    """Options handed to a supplied text model with every prompt."""
+
+    temperature: float = TEMPERATURE
+    max_tokens: int = MAX_TOKENS
+    stop: tuple = ()
+
+
 @dataclass(frozen=True)
 class AnswerPolicy:
     """Screening and reply rules of the assistant."""

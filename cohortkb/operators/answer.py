@@ -9,12 +9,13 @@ most the handful of retrieved documents of one question.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import asdict
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkb.config import MAX_TOKENS, PROMPT_TEMPLATE, TEMPERATURE, AnswerPolicy
+from cohortkb.config import PROMPT_TEMPLATE, AnswerPolicy, GenerationConfig
 from cohortkb.functions.columns import preview_list, render_template, strip_ws, tokens
 
 # A command: '/' then a letter, digit or underscore at the very start of the text.
@@ -144,19 +145,19 @@ def with_extractive_answer(df: DataFrame, question: str = "question", context: s
 def generate_answers(
     df: DataFrame,
     generator: Callable[[str, str, str, dict], str] | None = None,
-    temperature: float = TEMPERATURE,
-    max_tokens: int = MAX_TOKENS,
+    config: GenerationConfig = GenerationConfig(),
     key: str = "update_id",
 ) -> DataFrame:
     """Append `answer` and `error` to rows with `prompt`, `question` and `context`.
 
     Without a generator the built-in extractive one runs as expressions. A supplied generator
-    `(prompt, question, context, options) -> str` runs in Arrow batches; an exception becomes
-    that row's error and leaves the answer NULL.
+    `(prompt, question, context, options) -> str` runs in Arrow batches; options are `temperature`,
+    `max_tokens` and the stop sequences `stop`. The message of an exception becomes that row's error
+    and leaves the answer NULL.
     """
     if generator is None:
         return with_extractive_answer(df).withColumn("error", F.lit(None).cast("string"))
-    options = {"temperature": temperature, "max_tokens": max_tokens}
+    options = asdict(config)
     ktype = df.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +169,7 @@ def generate_answers(
                     errors.append(None)
                 except Exception as exc:  # one failing call must not stop the batch
                     answers.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    errors.append(str(exc) or type(exc).__name__)
             yield pd.DataFrame({key: batch[key], "answer": answers, "error": errors})
 
     generated = df.select(key, "prompt", "question", "context").mapInPandas(

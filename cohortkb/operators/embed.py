@@ -9,7 +9,8 @@ batches, where NumPy counts them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,23 @@ def hashing_embedding(text: Column, dim: int = EMBED_DIM) -> Column:
     return _count_slots(dim)(hash_slots(text, dim))
 
 
+@dataclass(frozen=True)
+class Embedder:
+    """An embedding model by its name: built-in hashing to `dim` slots, or `encode`.
+
+    `encode` maps a list of texts to a float32 matrix with one row per text. Vectors of models
+    with different names are never compared.
+    """
+
+    name: str = EMBEDDER_NAME
+    dim: int = EMBED_DIM
+    encode: Callable[[list[str]], np.ndarray] | None = None
+
+    def embed(self, df: DataFrame, text_col: str = "text") -> DataFrame:
+        """Append `embedding` and `embedder` to every row."""
+        return embed_text(df, text_col, self.encode, self.name, self.dim)
+
+
 def embed_text(
     df: DataFrame,
     text_col: str = "text",

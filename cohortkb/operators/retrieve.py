@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def _stack(values: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float32) for v in values])
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors of a block, one in each row."""
+    return rows.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+
+
 def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """a @ b.T, exact: float32 BLAS when every partial sum is an integer below 2^24."""
     integral = np.array_equal(a, np.round(a)) and np.array_equal(b, np.round(b))
@@ -49,34 +55,41 @@ def cosine_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def _top_k_block(q: pd.DataFrame, d: pd.DataFrame, k: int, sub_rows: int) -> pd.DataFrame:
-    if len(q) == 0 or len(d) == 0:
-        return pd.DataFrame({"qid": q["qid"].iloc[:0], "doc_id": d["doc_id"].iloc[:0], "score": []})
-    d = d.sort_values("doc_id", kind="stable").reset_index(drop=True)
-    qm, dm = _stack(q["embedding"]), _stack(d["embedding"])
+def distance_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances between the rows of both matrices."""
+    na, nb = ((x.astype(np.float64) ** 2).sum(axis=1) for x in (a, b))
+    return np.sqrt(np.maximum(na[:, None] + nb - 2 * _dot(a, b), 0.0))
+
+
+def _top_k_block(q: pa.Table, d: pa.Table, k: int, tile: int, metric: str) -> pa.Table:
+    """The k best documents of a block for each query of a block; for `l2`, scores are negative distances."""
+    if not q.num_rows or not d.num_rows:
+        return pa.table({"qid": q.column("qid").slice(0, 0), "doc_id": d.column("doc_id").slice(0, 0), "score": pa.array([], pa.float64())})
+    d = d.select(["doc_id", "embedding"]).sort_by("doc_id")
+    qm, dm = _matrix(q), _matrix(d)
     if qm.shape[1] != dm.shape[1]:
         raise ValueError(f"vector lengths differ: {qm.shape[1]} and {dm.shape[1]}")
-    doc_ids = d["doc_id"].to_numpy()
-    qids = q["qid"].to_numpy()
-    take = min(k, len(d))
+    take, rows = min(k, d.num_rows), max(1, tile // d.num_rows)
     out_q, out_d, out_s = [], [], []
-    for start in range(0, len(q), sub_rows):
-        scores = cosine_matrix(qm[start : start + sub_rows], dm)
-        if take < scores.shape[1]:
-            part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            threshold = np.take_along_axis(scores, part, axis=1).min(axis=1)
-        else:
-            threshold = scores.min(axis=1)
-        for r in range(scores.shape[0]):
-            row = scores[r]
-            idx = np.flatnonzero(row >= threshold[r])
-            # highest score first; equal scores by position, i.e. ascending doc_id
-            best = idx[np.lexsort((idx, -row[idx]))][:take]
-            out_q.append(np.repeat(qids[start + r], len(best)))
-            out_d.append(doc_ids[best])
-            out_s.append(row[best])
-    return pd.DataFrame(
-        {"qid": np.concatenate(out_q), "doc_id": np.concatenate(out_d), "score": np.concatenate(out_s)}
+    for start in range(0, q.num_rows, rows):
+        part = qm[start : start + rows]
+        scores = cosine_matrix(part, dm) if metric == "cosine" else -distance_matrix(part, dm)
+        threshold = np.partition(scores, -take, axis=1)[:, -take]
+        row, doc = np.nonzero(scores >= threshold[:, None])
+        score = scores[row, doc]
+        # highest score first; equal scores by position, i.e. ascending doc_id
+        order = np.lexsort((doc, -score, row))
+        row, doc, score = row[order], doc[order], score[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < take
+        out_q.append(start + row[keep])
+        out_d.append(doc[keep])
+        out_s.append(score[keep])
+    return pa.table(
+        {
+            "qid": q.column("qid").take(pa.array(np.concatenate(out_q))),
+            "doc_id": d.column("doc_id").take(pa.array(np.concatenate(out_d))),
+            "score": np.concatenate(out_s),
+        }
     )
 
 
@@ -87,15 +100,18 @@ def nearest_candidates(
     doc_key: str = "doc_id",
     k: int = 20,
     config: RetrievalConfig = RetrievalConfig(),
+    metric: str = "cosine",
 ) -> DataFrame:
-    """The `k` documents of highest cosine per query, exactly; ties by ascending doc key.
+    """The `k` nearest documents per query, exactly; ties by ascending doc key.
 
-    Returns `(query_key, rank, doc_key, score)` with rank from 1. Every query appears (a zero
-    vector scores 0 against everything). Vectors of different lengths raise.
+    Returns `(query_key, rank, doc_key, score)` with rank from 1. The metric is `cosine` (highest
+    first; a zero vector scores 0 against everything) or `l2` (Euclidean distance, lowest first).
+    Every query appears. Vectors of different lengths raise, as do those of different models where
+    both sides have a column `embedder`.
     """
-    _check_lengths(queries, index)
-    n_q = queries.count()
-    n_d = index.count()
+    if metric not in ("cosine", "l2"):
+        raise ValueError(f"unknown metric '{metric}'")
+    n_q, n_d = _check_vectors(queries, index)
     q_blocks, d_blocks = block_counts(n_q, n_d, queries.sparkSession.sparkContext.defaultParallelism, config)
     qtype = queries.schema[query_key].dataType.simpleString()
     dtype = index.schema[doc_key].dataType.simpleString()
@@ -111,7 +127,7 @@ def nearest_candidates(
         F.pmod(F.xxhash64(doc_key), F.lit(d_blocks)).cast("int").alias("db"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
     )
-    return _score_blocks(q_rep, d_rep, ["qb", "db"], q_blocks * d_blocks, qtype, dtype, query_key, doc_key, k, config)
+    return _score_blocks(q_rep, d_rep, ["qb", "db"], q_blocks * d_blocks, qtype, dtype, query_key, doc_key, k, config, metric)
 
 
 def block_counts(n_q: int, n_d: int, cores: int, config: RetrievalConfig) -> tuple[int, int]:
@@ -140,11 +156,11 @@ def block_counts(n_q: int, n_d: int, cores: int, config: RetrievalConfig) -> tup
 
 def _score_blocks(
     q_rep: DataFrame, d_rep: DataFrame, keys: list, n_parts: int, qtype: str, dtype: str,
-    query_key: str, doc_key: str, k: int, config: RetrievalConfig,
+    query_key: str, doc_key: str, k: int, config: RetrievalConfig, metric: str = "cosine",
 ) -> DataFrame:
     """Co-group query and document blocks on `keys`, keep the top k per query in each block,
     then merge the survivors per query with a top-k window."""
-    sub_rows = config.score_rows
+    tile = config.tile_scores
     # One partition per block (bounded by the number of blocks): an explicit count keeps
     # adaptive execution from merging the scoring into a few tasks, and both sides share the
     # partitioning, so the co-group needs no further shuffle.
@@ -152,19 +168,19 @@ def _score_blocks(
     q_rep = q_rep.repartition(n_parts, *keys)
     d_rep = d_rep.repartition(n_parts, *keys)
 
-    def score_block(q: pd.DataFrame, d: pd.DataFrame) -> pd.DataFrame:
-        return _top_k_block(q, d, k, sub_rows)
+    def score_block(q: pa.Table, d: pa.Table) -> pa.Table:
+        return _top_k_block(q, d, k, tile, metric)
 
     partial = (
         q_rep.groupBy(*keys)
         .cogroup(d_rep.groupBy(*keys))
-        .applyInPandas(score_block, f"qid {qtype}, doc_id {dtype}, score double")
+        .applyInArrow(score_block, f"qid {qtype}, doc_id {dtype}, score double")
     )
     order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (
         partial.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
-        .select(F.col("qid").alias(query_key), "rank", F.col("doc_id").alias(doc_key), "score")
+        .select(F.col("qid").alias(query_key), "rank", F.col("doc_id").alias(doc_key), (F.col("score") if metric == "cosine" else -F.col("score")).alias("score"))
     )
 
 
@@ -208,9 +224,7 @@ def approx_nearest_candidates(
     from pyspark.ml.clustering import KMeans
     from pyspark.sql.functions import pandas_udf
 
-    _check_lengths(queries, index)
-    n_d = index.count()
-    n_q = queries.count()
+    n_q, n_d = _check_vectors(queries, index)
     if n_lists is None:
         n_lists = max(1, round(math.sqrt(n_d) / 2))
     docs = _with_unit(index.select(doc_key, "embedding"))
@@ -256,14 +270,22 @@ def approx_nearest_candidates(
     return _score_blocks(q_rep, d_rep, ["list", "qb", "db"], n_parts, qtype, dtype, query_key, doc_key, k, config)
 
 
-def _check_lengths(queries: DataFrame, index: DataFrame) -> None:
-    lengths = set()
+def _check_vectors(queries: DataFrame, index: DataFrame) -> tuple[int, int]:
+    """Rows of either side; raises if their vectors differ in length or come from different models."""
+    named = "embedder" in queries.columns and "embedder" in index.columns
+    lengths, names, rows = set(), set(), []
     for df in (queries, index):
-        row = df.agg(F.min(F.size("embedding")).alias("lo"), F.max(F.size("embedding")).alias("hi")).first()
-        if row is not None and row["lo"] is not None:
-            lengths.update({row["lo"], row["hi"]})
+        name = F.col("embedder") if named else F.lit(None).cast("string")
+        size = F.size("embedding")
+        row = df.agg(F.count(F.lit(1)).alias("n"), F.min(size).alias("lo"), F.max(size).alias("hi"), F.min(name).alias("first"), F.max(name).alias("last")).first()
+        rows.append(row["n"])
+        lengths |= {row["lo"], row["hi"]} - {None}
+        names |= {row["first"], row["last"]} - {None}
+    if len(names) > 1:
+        raise ValueError(f"vectors of different embedders: {sorted(names)}")
     if len(lengths) > 1:
         raise ValueError(f"vector lengths differ: {sorted(lengths)}")
+    return rows[0], rows[1]
 
 
 def mmr_select(scores: np.ndarray, vectors: np.ndarray, k: int, lambda_mult: float) -> list[int]:

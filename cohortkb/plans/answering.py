@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkb.config import PROMPT_TEMPLATE, AnswerPolicy, RetrievalConfig, SUMMARY_DOC_ID
+from cohortkb.config import PROMPT_TEMPLATE, AnswerPolicy, GenerationConfig, RetrievalConfig, SUMMARY_DOC_ID
 from cohortkb.operators.answer import (
     apply_fallbacks,
     extractive_answer,
@@ -27,9 +27,10 @@ from cohortkb.operators.answer import (
     stage_list_flag,
     summarize_sources,
 )
-from cohortkb.operators.embed import embed_text
+from cohortkb.operators.embed import Embedder, embed_text
 from cohortkb.operators.retrieve import mmr_rerank, nearest_candidates
-from cohortkb.session import shared_root
+from cohortkb.plans.knowledge import with_embedder
+from cohortkb.session import shared_root, stored
 
 TEXT_KEY = "text_key"
 
@@ -50,18 +51,18 @@ def embed_questions(questions: DataFrame) -> DataFrame:
 
 
 def retrieve_texts(
-    questions: DataFrame, index: DataFrame, config: RetrievalConfig = RetrievalConfig()
+    questions: DataFrame, index: DataFrame, config: RetrievalConfig = RetrievalConfig(), embedder: Embedder = Embedder()
 ) -> DataFrame:
     """Hits per distinct question text: `(text_key, rank, doc_id, score)`, MMR-selected.
 
     The 20 nearest documents by exact cosine (ties by doc_id) are reranked to 5 by maximal
-    marginal relevance with lambda 0.7.
+    marginal relevance with lambda 0.7. Questions are embedded once; their embedder must be that of
+    the index.
     """
     texts = questions.select(TEXT_KEY, "text").dropDuplicates([TEXT_KEY])
-    embedded = embed_text(texts).select(TEXT_KEY, "embedding")
-    vectors = index.select("doc_id", "embedding")
-    candidates = nearest_candidates(embedded, vectors, TEXT_KEY, "doc_id", config.fetch_k, config)
-    return mmr_rerank(candidates, vectors, TEXT_KEY, "doc_id", config.k, config.lambda_mult)
+    embedded = stored(embedder.embed(texts).select(TEXT_KEY, "embedding", "embedder"), "questions")
+    candidates = nearest_candidates(embedded, index.select("doc_id", "embedding", "embedder"), TEXT_KEY, "doc_id", config.fetch_k, config)
+    return mmr_rerank(candidates, index.select("doc_id", "embedding"), TEXT_KEY, "doc_id", config.k, config.lambda_mult)
 
 
 def retrieve_for_messages(
@@ -87,6 +88,8 @@ def answer_texts(
     policy: AnswerPolicy = AnswerPolicy(),
     config: RetrievalConfig = RetrievalConfig(),
     template: str = PROMPT_TEMPLATE,
+    embedder: Embedder = Embedder(),
+    generation: GenerationConfig = GenerationConfig(),
 ) -> DataFrame:
     """Per distinct question text: context, sources, screened status, prompt and answer.
 
@@ -95,7 +98,7 @@ def answer_texts(
     screening, generation and the answer checks are one projection; a supplied generator
     runs only on unscreened texts, over a checkpointed table so retrieval is not repeated.
     """
-    hits = hits_with_text(retrieve_texts(questions, index, config), index)
+    hits = hits_with_text(retrieve_texts(questions, index, config, embedder), index)
     per_text = hits.groupBy(TEXT_KEY).agg(
         F.array_sort(F.collect_list(F.struct("rank", "doc_id", "source", "text"))).alias("sources"),
         F.max(stage_list_flag(F.col("text")).cast("int")).alias("__stage_list"),
@@ -124,7 +127,7 @@ def answer_texts(
         return checked.select(*cols)
     shared_root(screened.sparkSession)
     screened = screened.checkpoint(eager=True)
-    generated = generate_answers(screened.filter(F.col("status").isNull()), generator, key=TEXT_KEY)
+    generated = generate_answers(screened.filter(F.col("status").isNull()), generator, generation, key=TEXT_KEY)
     checked = generated.withColumn(
         "status", screen_answer(F.col("answer"), F.col("context"), F.col("error"), policy.verbatim)
     )
@@ -140,10 +143,14 @@ def answer_questions(
     generator: Callable | None = None,
     policy: AnswerPolicy = AnswerPolicy(),
     config: RetrievalConfig = RetrievalConfig(),
+    embedder: Embedder = Embedder(),
+    generation: GenerationConfig = GenerationConfig(),
 ) -> DataFrame:
     """One answer per routed update (questions and /start), with status, reply and sources.
 
-    Without an index every reply but the start reply is the no-index fallback.
+    Without an index every reply but the start reply is the no-index fallback. Questions are embedded
+    by `embedder`; an index of another embedder is embedded again. A supplied `generator` gets the
+    options in `generation`.
     """
     routed = route_messages(updates).filter(F.col("route") != "ignore").withColumn(TEXT_KEY, text_key(F.col("text")))
     base = routed.select("update_id", "chat_id", "message_id", "route", TEXT_KEY, F.col("text").alias("question"))
@@ -154,13 +161,14 @@ def answer_questions(
                 "status": F.when(F.col("route") == "start", "start").otherwise("no_index"),
                 "answer": F.lit(None).cast("string"),
                 "error": F.lit(None).cast("string"),
-                "sources": F.lit(None).cast(source_type),
+                "sources": F.array().cast(source_type),
             }
         )
         out = apply_fallbacks(out, index_ready=False, policy=policy)
     else:
         questions = routed.filter(F.col("route") == "question")
-        per_text = answer_texts(questions, index, generator, policy, config).select(
+        index = with_embedder(index, embedder)
+        per_text = answer_texts(questions, index, generator, policy, config, embedder=embedder, generation=generation).select(
             TEXT_KEY, "status", "answer", "error", "sources"
         )
         out = base.join(per_text, on=TEXT_KEY, how="left").withColumn(
@@ -169,7 +177,7 @@ def answer_questions(
         out = apply_fallbacks(out, index_ready=True, policy=policy)
     return out.select(
         "update_id", "chat_id", "message_id", "question", "status", "answer", "reply", "error",
-        F.col("sources").cast(source_type).alias("sources"),
+        F.coalesce(F.col("sources").cast(source_type), F.array().cast(source_type)).alias("sources"),
     )
 
 

@@ -25,10 +25,10 @@ from cohortkb.operators.documents import (
     summary_document,
     union_corpus,
 )
-from cohortkb.operators.embed import check_uniform, embed_text
+from cohortkb.operators.embed import Embedder, check_uniform
 from cohortkb.operators.stats import corpus_counts, summary_stats
-from cohortkb.session import spread
-from cohortkb.sources.files import extract_pages
+from cohortkb.session import spread, stored
+from cohortkb.sources.files import Extractor, extract_pages
 
 log = logging.getLogger(__name__)
 
@@ -40,30 +40,51 @@ def article_files(files: DataFrame, suffix: str = ARTICLE_SUFFIX) -> DataFrame:
     return files.filter(F.col("path").endswith(suffix))
 
 
-def article_pages(files: DataFrame, suffix: str = ARTICLE_SUFFIX) -> DataFrame:
+def article_pages(files: DataFrame, suffix: str = ARTICLE_SUFFIX, extractor: Extractor | None = None) -> DataFrame:
     """Page rows of the article files (error rows for unreadable ones)."""
-    return extract_pages(article_files(files, suffix).select("path", "content"))
+    return extract_pages(article_files(files, suffix).select("path", "content"), extractor)
 
 
 def article_chunks(files: DataFrame) -> DataFrame:
     """Chunks of every readable article page; pages are spread over all cores first."""
-    return chunk_text(spread(article_pages(files), "source", "page"))
+    return page_chunks(article_pages(files))
 
 
-def build_corpus(files: DataFrame | None, cases: DataFrame | None) -> DataFrame | None:
-    """Article chunks, the statistics summary and one record per case; either input may be absent."""
-    chunks = chunk_documents(article_chunks(files)) if files is not None else None
+def page_chunks(pages: DataFrame) -> DataFrame:
+    """Chunks of every page that could be read; pages are spread over all cores first."""
+    return chunk_text(spread(pages, "source", "page"))
+
+
+def build_corpus(files: DataFrame | None, cases: DataFrame | None, pages: DataFrame | None = None) -> DataFrame | None:
+    """Article chunks, the statistics summary and one record per case; either input may be absent.
+
+    `pages` may take the place of `files` where pages were extracted before.
+    """
+    if pages is None and files is not None:
+        pages = article_pages(files)
+    chunks = chunk_documents(page_chunks(pages)) if pages is not None else None
     summary = summary_document(summary_stats(cases)) if cases is not None else None
     records = rows_to_documents(cases) if cases is not None else None
     return union_corpus(chunks, summary, records)
 
 
-def embed_corpus(corpus: DataFrame) -> DataFrame:
-    """Index rows: the corpus with the built-in embedding and the embedder's name.
+def embed_corpus(corpus: DataFrame, embedder: Embedder = Embedder()) -> DataFrame:
+    """Index rows: the corpus with the embedding and the embedder's name.
 
     Documents are spread over all cores by doc_id first, since embedding is the costly step.
     """
-    return embed_text(spread(corpus, "doc_id")).select(*INDEX_COLUMNS)
+    return embedder.embed(spread(corpus, "doc_id")).select(*INDEX_COLUMNS)
+
+
+def with_embedder(index: DataFrame, embedder: Embedder) -> DataFrame:
+    """The index with vectors of `embedder`: as it is if it has them, else embedded again.
+
+    Raises if the index mixes vectors of several embedders or lengths.
+    """
+    if check_uniform(index)[1] in ("", embedder.name):
+        return index
+    log.info("index embedded again by %s", embedder.name)
+    return stored(embed_corpus(index.select(*CORPUS_COLUMNS), embedder), "index")
 
 
 # ---------------------------------------------------------------- versioned storage
@@ -116,17 +137,29 @@ def write_index(index: DataFrame, root: str) -> str | None:
 
 
 def build_knowledge_base(
-    spark: SparkSession, files: DataFrame | None, cases: DataFrame | None, root: str | None = None
+    spark: SparkSession,
+    files: DataFrame | None,
+    cases: DataFrame | None,
+    root: str | None = None,
+    suffix: str = ARTICLE_SUFFIX,
+    extractor: Extractor | None = None,
+    embedder: Embedder = Embedder(),
 ) -> tuple[DataFrame | None, dict]:
     """Build the index from either input or both and, given a root, publish it.
 
-    Returns the index (read back from storage when written) and document counts by kind.
-    With no documents at all nothing is written and an existing index stays.
+    Articles are the files whose path ends with `suffix`. A supplied `extractor` turns the bytes of a
+    file, such as a PDF, into its page texts; without one, files are read as text. Files that can't be
+    read add no documents: they are logged and, given a root, listed with their errors in
+    `<root>/unreadable`. Returns the index (read back from storage when written) and document counts
+    by kind. With no documents at all nothing is written and an existing index stays.
     """
-    corpus = build_corpus(files, cases)
+    pages = article_pages(files, suffix, extractor) if files is not None else None
+    if pages is not None and extractor is not None:
+        pages = stored(pages, "pages")  # a supplied extractor may be costly: it runs once
+    corpus = build_corpus(None, cases, pages)
     if corpus is None:
         return None, {}
-    index = embed_corpus(corpus)
+    index = embed_corpus(corpus, embedder)
     if root is None:
         counts = {r["kind"]: r["n"] for r in corpus_counts(corpus).collect()}
         return index, counts
@@ -134,10 +167,14 @@ def build_knowledge_base(
     if version is None:
         log.info("empty corpus: nothing published")
         return None, {"all": 0}
-    stored = spark.read.parquet(version)
-    counts = {r["kind"]: r["n"] for r in corpus_counts(stored).collect()}
+    if pages is not None:
+        unreadable = f"{root.rstrip('/')}/unreadable"
+        pages.filter(F.col("error").isNotNull()).select(F.col("source").alias("path"), "error").write.mode("overwrite").parquet(unreadable)
+        log.info("%s files could not be read, see %s", spark.read.parquet(unreadable).count(), unreadable)
+    published = spark.read.parquet(version)
+    counts = {r["kind"]: r["n"] for r in corpus_counts(published).collect()}
     log.info("documents by kind: %s", counts)
-    return stored, counts
+    return published, counts
 
 
 def refresh_knowledge_base(
@@ -145,13 +182,14 @@ def refresh_knowledge_base(
 ) -> tuple[DataFrame | None, dict]:
     """Bring the index at `root` up to date with the current inputs.
 
-    The current corpus is derived again (cheap: chunking and rendering), joined on doc_id
-    with the previous index, and only documents whose text is new or changed are embedded;
+    The current corpus is derived once more (cheap: chunking and rendering), stored and joined on
+    doc_id with the previous index, and only documents whose text is new or changed are embedded;
     the rest keep their stored vectors. The result equals a full rebuild. An empty current
     corpus writes nothing. Returns the published index and counts of added, changed,
     removed and kept documents.
     """
     corpus = build_corpus(files, cases)
+    corpus = stored(corpus, "corpus") if corpus is not None else None
     previous = read_index(spark, root)
     if corpus is None or corpus.isEmpty():
         return previous, {"added": 0, "changed": 0, "removed": 0, "kept": 0}
@@ -173,7 +211,7 @@ def refresh_knowledge_base(
     version = write_index(index, root)
     if version is None:
         return previous, {"added": 0, "changed": 0, "removed": 0, "kept": 0}
-    stored = spark.read.parquet(version)
+    published = spark.read.parquet(version)
     status = joined.select(
         F.when(F.col("__old_text").isNull(), "added").when(same, "kept").otherwise("changed").alias("s")
     ).groupBy("s").count().collect()
@@ -181,4 +219,4 @@ def refresh_knowledge_base(
     report.update({r["s"]: r["count"] for r in status})
     report["removed"] = previous.join(corpus.select("doc_id"), on="doc_id", how="left_anti").count()
     log.info("refresh: %s", report)
-    return stored, report
+    return published, report

@@ -52,7 +52,18 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
 
     Used before Python-heavy steps (chunking, embedding), whose input may arrive in a few large
     partitions. An explicit partition count keeps adaptive execution from merging the
-    partitions back into a few tasks; a large input keeps its own, larger count.
+    partitions back into a few tasks. The count comes from the settings, so planning runs no job.
     """
-    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return df.repartition(n, *cols)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write rows to a fresh folder below the shared root and read them back.
+
+    What follows doesn't compute them again, and a lost executor costs nothing.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

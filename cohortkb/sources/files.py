@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortkb.config import ARTICLE_SUFFIX
 
+#: Turns the bytes of a file into its page texts.
+Extractor = Callable[[bytes], list[str]]
 PAGES_SCHEMA = "source string, page int, text string, error string"
 INVALID_UTF8 = "content is not valid UTF-8"
 
@@ -78,7 +80,7 @@ def _read_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(content=contents)
 
 
-def extract_pages(files: DataFrame, extractor: Callable[[bytes], list[str]] | None = None) -> DataFrame:
+def extract_pages(files: DataFrame, extractor: Extractor | None = None) -> DataFrame:
     """Turn each file into page rows `(source, page, text, error)`, pages counted from 0.
 
     The built-in extractor reads UTF-8 page-text exports whose pages are separated by form
@@ -106,7 +108,7 @@ def extract_pages(files: DataFrame, extractor: Callable[[bytes], list[str]] | No
     ).select("source", "p.page", "p.text", "p.error")
 
 
-def _extract_with(files: DataFrame, extractor: Callable[[bytes], list[str]]) -> DataFrame:
+def _extract_with(files: DataFrame, extractor: Extractor) -> DataFrame:
     def run(batches):
         for batch in batches:
             out = []
