@@ -6,15 +6,15 @@ Catalyst keeps them inside whole-stage code generation and pushes filters to the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cohortkb.config import CASE_INT_COLUMNS, QUARANTINE_ORDER, REQUIRED_COLUMNS
-from cohortkb.functions.columns import empty_to_null, to_int32
+from cohortkb.config import CASE_CATEGORIES, CASE_INT_COLUMNS, QUARANTINE_ORDER, REQUIRED_COLUMNS, STAGE_COLUMN
+from cohortkb.functions.columns import empty_to_null, strip_ws, to_int32
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
@@ -200,3 +200,45 @@ def conflicting_ids(df: DataFrame, key: str = "caseid") -> DataFrame:
         F.col("__n").cast("int").alias("n_rows"),
         F.filter(names, lambda x: x.isNotNull()).alias("columns"),
     )
+
+
+def recognised(value: Column, known: Mapping[str, Sequence[str]]) -> Column:
+    """The name whose spellings hold the value in any case; other text is NULL."""
+    lowered, out = F.lower(value), F.lit(None).cast("string")
+    for name, others in known.items():
+        out = F.when(lowered.isin(name.lower(), *(x.lower() for x in others)), F.lit(name)).otherwise(out)
+    return out
+
+
+def trusted_values(df: DataFrame, int_cols: Iterable[str] = CASE_INT_COLUMNS) -> DataFrame:
+    """The raw export with every value typed and in its only spelling, or NULL where it can't be read.
+
+    Number columns become 32-bit integers. Texts lose white space at both ends and are NULL if empty;
+    genes are in upper case, and categories hold the values of `CASE_CATEGORIES` only.
+    """
+    df = normalize_columns(df)
+    df = cast_integers(df, int_cols)
+    text = {f.name: empty_to_null(strip_ws(F.col(f.name))) for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    text |= {c: recognised(text[c], known) for c, known in CASE_CATEGORIES.items() if c in text}
+    if "gene" in text:
+        text["gene"] = F.upper(text["gene"])
+    if STAGE_COLUMN in text:
+        text[STAGE_COLUMN] = F.nullif(F.regexp_extract(text[STAGE_COLUMN], r"^(?i:stage )?([1-4])$", 1), F.lit("")).cast("int")
+    return df.withColumns(text)
+
+
+def merge_versions(df: DataFrame, key: str = "caseid") -> tuple[DataFrame, DataFrame]:
+    """One row per id, and the disagreements between its rows.
+
+    Each column takes the only distinct non-NULL value among the id's rows, else NULL. Minimum and
+    maximum tell whether values differ, so that an id with very many rows is combined before the
+    shuffle. The second table has `key`, `column` and the sorted distinct `values` as text.
+    """
+    cols = [c for c in df.columns if c != key]
+    ends = df.groupBy(key).agg(*(f(c).alias(f"{n}_{c}") for c in cols for n, f in (("min", F.min), ("max", F.max))))
+    merged = ends.select(key, *(F.when(F.col(f"min_{c}") == F.col(f"max_{c}"), F.col(f"min_{c}")).alias(c) for c in cols))
+    differs = F.filter(F.array(*(F.when(F.col(f"min_{c}") != F.col(f"max_{c}"), F.lit(c)) for c in cols)), lambda c: c.isNotNull())
+    conflicts = ends.select(key, F.explode(differs).alias("column"))
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols)))
+    values = df.join(conflicts.select(key).distinct(), key, "left_semi").select(key, cells.alias("cell")).select(key, "cell.*").filter("value is not null").distinct()
+    return merged, values.join(conflicts, [key, "column"], "left_semi").groupBy(key, "column").agg(F.sort_array(F.collect_list("value")).alias("values"))

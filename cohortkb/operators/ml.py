@@ -116,12 +116,17 @@ def cluster_kmeans(
     new numbering.
     """
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol="__raw_cluster").fit(df)
+    centres = sorted(list(map(float, c)) for c in model.clusterCenters())
+    return tag_clusters(df, model, output), model, centres
+
+
+def tag_clusters(df: DataFrame, model: KMeansModel, output: str = "cluster_id") -> DataFrame:
+    """Tag each row with its cluster, numbered by the clusters' centres in ascending order."""
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     order = sorted(range(len(centres)), key=lambda i: centres[i])
-    new_id = {old: new for new, old in enumerate(order)}
-    mapping = F.array(*[F.lit(new_id[i]) for i in range(len(centres))])
-    tagged = model.transform(df).withColumn(output, F.element_at(mapping, F.col("__raw_cluster") + 1).cast("int"))
-    return tagged.drop("__raw_cluster"), model, [centres[i] for i in order]
+    mapping = F.array(*[F.lit(order.index(i)) for i in range(len(centres))])
+    raw = model.getPredictionCol()
+    return model.transform(df).withColumn(output, F.element_at(mapping, F.col(raw) + 1).cast("int")).drop(raw)
 
 
 def silhouette_score(df: DataFrame, features: str = "features_cluster", cluster: str = "cluster_id") -> float:

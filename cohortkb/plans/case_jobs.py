@@ -18,8 +18,10 @@ from cohortkb.operators.clean import (
     clean_raw_cases,
     conflicting_ids,
     drop_incomplete,
+    merge_versions,
     normalize_columns,
     raw_value_issues,
+    trusted_values,
     validate_raw_cases,
     write_quarantine,
 )
@@ -36,6 +38,7 @@ from cohortkb.operators.ml import (
 )
 from cohortkb.operators.stats import profile_table, summary_stats, summary_stats_by
 from cohortkb.plans.enrich import enrich_and_write, enrich_cases, scored_with_labels
+from cohortkb.plans.scoring import CaseModels, compare_depths
 from cohortkb.session import load, new_work_dir, table_path
 from cohortkb.sources.tables import read_parquet, write_parquet
 
@@ -97,6 +100,15 @@ def quarantine_invalid_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.unionByName(spark.read.parquet(f"{work}/quarantine"))
 
 
+def build_trusted_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean, typed row per case of the raw export, stored beside a table of the disagreements."""
+    work = new_work_dir(spark, "trusted")
+    merged, conflicts = merge_versions(trusted_values(raw_cases(spark, data_dir)))
+    write_parquet(merged, f"{work}/cases")
+    write_parquet(conflicts, f"{work}/conflicts")
+    return spark.read.parquet(f"{work}/cases")
+
+
 def write_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed cases to a folder twice; the folder then holds exactly the last write."""
     target = f"{new_work_dir(spark, 'cases')}/table"
@@ -236,6 +248,28 @@ def train_progression_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, feature string, importance double, num_trees int, total_nodes int")
 
 
+def train_progression_forest_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to the forest's decisions, and the number of training cases."""
+    result = _typed_enrichment(spark, data_dir)
+    n_train = result.scored.filter(F.col("split") == "train").count()
+    shares = result.forest.featureImportances.toArray().tolist()
+    rows = [(i, name, float(x), n_train) for i, (name, x) in enumerate(zip(result.features_used, shares), start=1)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double, n_train long")
+
+
+def score_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the progression of newly exported cases with stored models of the typed enrichment."""
+    path = new_work_dir(spark, "models")
+    CaseModels.of(_typed_enrichment(spark, data_dir)).save(path)
+    scored = CaseModels.load(path).score(build_trusted_cases(spark, data_dir))
+    return scored.select("caseid", "cluster_id", "probability", "predicted_progression", "reason")
+
+
+def tune_progression_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of forests of depth 5, 10 and 15 on cases that their models haven't seen."""
+    return compare_depths(typed_cases(spark, data_dir))
+
+
 def score_case_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's class shares, predicted code and predicted progression text."""
     scored = scored_with_labels(_typed_enrichment(spark, data_dir))

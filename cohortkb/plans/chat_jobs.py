@@ -175,3 +175,18 @@ def question_reply_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def reanswer_edited_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages edited after they were answered whose latest text differs from the answered question."""
     return msg.reanswer_edited_messages(updates(spark, data_dir), calls(spark, data_dir))
+
+
+def exposed_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case ids that the text model gave away in its answers, for privacy review."""
+    return msg.exposed_case_records(calls(spark, data_dir))
+
+
+def knowledge_gap_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that the knowledge base could not answer, to show which topics need articles."""
+    return msg.knowledge_gap_questions(calls(spark, data_dir))
+
+
+def gene_statistics_for_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precomputed case statistics for every question that names a gene."""
+    return msg.gene_statistics_for_questions(updates(spark, data_dir), load(spark, data_dir, "cases_typed"))
