@@ -137,6 +137,10 @@ class RetrievalConfig:
     doc_block_rows: int = 65536
     # Scores computed at a time inside a block.
     tile_scores: int = 1 << 23
+    # Approximate search: documents for each list, and the most lists, whose leaders every task holds.
+    list_rows: int = 20
+    max_lists: int = 16384
+    sample_rows: int = 200_000
     # Blocks are split for parallelism only while they keep at least this many rows.
     min_block_rows: int = 512
 

@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkb.config import RetrievalConfig
+from cohortkb.session import stored
 
 EXACT_FLOAT32 = float(2**24)
 
@@ -176,28 +180,116 @@ def _score_blocks(
         .cogroup(d_rep.groupBy(*keys))
         .applyInArrow(score_block, f"qid {qtype}, doc_id {dtype}, score double")
     )
+    return _merged(partial, query_key, doc_key, k, 1 if metric == "cosine" else -1)
+
+
+def _merged(partial: DataFrame, query_key: str, doc_key: str, k: int, sign: int = 1) -> DataFrame:
+    """The k best of all blocks for each query."""
     order = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (
         partial.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
-        .select(F.col("qid").alias(query_key), "rank", F.col("doc_id").alias(doc_key), (F.col("score") if metric == "cosine" else -F.col("score")).alias("score"))
+        .select(F.col("qid").alias(query_key), "rank", F.col("doc_id").alias(doc_key), (F.col("score") * sign).alias("score"))
     )
 
 
-def _with_unit(df: DataFrame, embedding: str = "embedding", output: str = "__unit") -> DataFrame:
-    """Append the vector scaled to length 1 (a zero vector stays zero), as an ML vector.
+@dataclass(frozen=True)
+class Lists:
+    """The documents of an index in lists, each around a leader."""
+
+    leaders: np.ndarray  #: unit vectors
+    parts: np.ndarray  #: number of parts that each list is cut into
+    first: np.ndarray  #: number of each list's first part
+    sizes: np.ndarray  #: documents of each part
+
+    def probed(self, vectors: np.ndarray, budget: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Parts to compare with each vector, those of the nearest leaders first, within the budget; and their documents."""
+        order = np.argsort(-(vectors @ self.leaders.T), axis=1, kind="stable")
+        found, scored = [], []
+        for lists in order:
+            n = self.parts[lists]
+            parts = np.repeat(self.first[lists] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            total = np.cumsum(self.sizes[parts])
+            take = np.searchsorted(total, budget, side="right")
+            found.append(parts[:take].astype(np.int32))
+            scored.append(int(total[take - 1]) if take else 0)
+        return found, np.array(scored, np.int64)
+
+
+def _units(m: np.ndarray) -> np.ndarray:
+    norms = np.linalg.norm(m, axis=1, keepdims=True)
+    return (m / np.where(norms > 0, norms, 1)).astype(np.float32)
+
 
-    The norm gets its own column first, so the scaling lambda reads it instead of
-    recomputing it for every element.
+def _vector_length(index: DataFrame) -> int:
+    return len(index.select("embedding").first()[0])
+
+
+def _in_lists(index: DataFrame, doc_key: str, n_d: int, budget: int, config: RetrievalConfig) -> tuple[DataFrame, Lists]:
+    """Deal the documents to lists: `doc_id`, `embedding`, `part`.
+
+    Leaders are the centres of a k-means fit by cosine, one for every `config.list_rows` documents and
+    at most `config.max_lists`. It is fitted on about `config.sample_rows` documents, taken by a hash;
+    every document is then dealt to its nearest leader. A long list is cut into parts by a hash, so that no part takes more than
+    about an eighth of the budget.
     """
-    from pyspark.ml.functions import array_to_vector
+    spark = index.sparkSession
+    n_lists = min(max(1, n_d // config.list_rows), config.max_lists)
+    sample = index.filter(F.pmod(F.xxhash64(doc_key), F.lit(1 << 20)) < (1 << 20) * min(1.0, config.sample_rows / max(n_d, 1)))
+    sample = sample.filter(F.exists("embedding", lambda x: x != 0)).select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    fit = KMeans(k=n_lists, seed=1, maxIter=5, initMode="random", distanceMeasure="cosine").fit(sample) if n_lists > 1 else None
+    leaders = np.array(fit.clusterCenters()) if fit else np.ones((1, _vector_length(index)))
+    shared = spark.sparkContext.broadcast(_units(leaders))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                m = _units(_matrix(pa.Table.from_batches([batch])))
+                near = np.concatenate([np.argmax(m[i : i + 1024] @ shared.value.T, axis=1) for i in range(0, len(m), 1024)])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32))], ["doc_id", "embedding", "list"])
 
-    norm = F.sqrt(F.aggregate(embedding, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    with_norm = df.withColumn("__norm", norm)
-    scaled = F.transform(
-        embedding, lambda x: F.when(F.col("__norm") > 0, x.cast("double") / F.col("__norm")).otherwise(F.lit(0.0))
-    )
-    return with_norm.withColumn(output, array_to_vector(scaled)).drop("__norm")
+    dtype = index.schema[doc_key].dataType.simpleString()
+    dealt = index.select(F.col(doc_key).alias("doc_id"), "embedding").mapInArrow(assign, f"doc_id {dtype}, embedding array<float>, list int")
+    dealt = stored(dealt, "lists")
+    counts = np.zeros(len(leaders), np.int64)
+    for r in dealt.groupBy("list").count().collect():
+        counts[r["list"]] = r["count"]
+    parts = np.maximum(1, -(-counts // max(1, budget // 8)))
+    first = np.cumsum(parts) - parts
+    table = spark.createDataFrame([(i, int(a), int(n)) for i, (a, n) in enumerate(zip(first, parts))], "list int, first int, n int")
+    numbered = dealt.join(F.broadcast(table), "list")  # at most config.max_lists rows
+    numbered = numbered.select("doc_id", "embedding", (F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("n"))).cast("int").alias("part"))
+    sizes = np.zeros(int(parts.sum()), np.int64)
+    for r in numbered.groupBy("part").count().collect():
+        sizes[r["part"]] = r["count"]
+    return numbered, Lists(shared.value, parts, first, sizes)
+
+
+def _top_k_parts(q: pa.Table, d: pa.Table, k: int) -> pa.Table:
+    """As `_top_k_block`, but each query meets only the documents of the parts it names."""
+    if not q.num_rows or not d.num_rows:
+        return pa.table({"qid": q.column("qid").slice(0, 0), "doc_id": d.column("doc_id").slice(0, 0), "score": pa.array([], pa.float64())})
+    d = d.sort_by([("part", "ascending"), ("doc_id", "ascending")])
+    qm, dm, part = _matrix(q), _matrix(d), d.column("part").to_numpy()
+    asked = q.column("parts").combine_chunks()
+    row, wanted = np.repeat(np.arange(q.num_rows), asked.value_lengths().to_numpy()), asked.flatten().to_numpy()
+    order = np.argsort(wanted, kind="stable")
+    row, wanted = row[order], wanted[order]
+    rank = np.argsort(np.argsort(d.column("doc_id").to_numpy(zero_copy_only=False), kind="stable"))
+    best = [np.zeros((3, 0))]
+    for p in np.unique(wanted):
+        mine, docs = row[slice(*np.searchsorted(wanted, [p, p + 1]))], np.arange(*np.searchsorted(part, [p, p + 1]))
+        scores = cosine_matrix(qm[mine], dm[docs])
+        take = min(k, len(docs))
+        if take:
+            i, j = np.nonzero(scores >= np.partition(scores, -take, axis=1)[:, -take][:, None])
+            best.append(np.stack([mine[i], docs[j], scores[i, j]]))
+    found, doc, score = np.concatenate(best, axis=1)
+    found, doc = found.astype(np.int64), doc.astype(np.int64)
+    order = np.lexsort((rank[doc], -score, found))
+    found, doc, score = found[order], doc[order], score[order]
+    keep = np.arange(len(found)) - np.searchsorted(found, found) < k
+    return pa.table({"qid": q.column("qid").take(pa.array(found[keep])), "doc_id": d.column("doc_id").take(pa.array(doc[keep])), "score": score[keep]})
 
 
 def approx_nearest_candidates(
@@ -206,68 +298,43 @@ def approx_nearest_candidates(
     query_key: str,
     doc_key: str = "doc_id",
     k: int = 20,
-    n_lists: int | None = None,
-    probe_share: float = 0.4,
-    seed: int = 1,
+    budget: int = 10_000,
     config: RetrievalConfig = RetrievalConfig(),
-) -> DataFrame:
-    """About the `k` nearest documents per query by cosine, with an inverted-file search.
-
-    Documents are grouped into `n_lists` lists by k-means on their unit vectors (default
-    about half the square root of the index size). Each query probes the lists whose centres
-    are most similar to it, at least `probe_share` of all lists and enough lists to hold `k`
-    documents, and only documents in those lists are scored, exactly, in blocks as in
-    `nearest_candidates`. Lists are cut into document blocks by their size, so one list
-    holding a large share of the index still spreads over many tasks. Returns
-    `(query_key, rank, doc_key, score)`; scores are exact cosines.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.sql.functions import pandas_udf
+) -> tuple[DataFrame, DataFrame]:
+    """About the `k` nearest documents per query by cosine, comparing each with `budget` documents at most.
 
+    Documents lie in lists around leaders; a query meets the lists of its nearest leaders until the
+    budget is spent, so its cost doesn't grow with the index. With a budget of the whole index the
+    search is exact. Returns the hits `(query_key, rank, doc_key, score)`, whose scores are exact
+    cosines, and `(query_key, n_scored)`, the documents compared with each query.
+    """
     n_q, n_d = _check_vectors(queries, index)
-    if n_lists is None:
-        n_lists = max(1, round(math.sqrt(n_d) / 2))
-    docs = _with_unit(index.select(doc_key, "embedding"))
-    model = KMeans(k=n_lists, seed=seed, maxIter=10, featuresCol="__unit", predictionCol="__list").fit(docs)
-    centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    norms = np.linalg.norm(centres, axis=1, keepdims=True)
-    centres = np.where(norms > 0, centres / np.where(norms > 0, norms, 1.0), 0.0)
-    listed = model.transform(docs).select(doc_key, "embedding", F.col("__list").cast("int").alias("list"))
-    sizes = {r["list"]: r["n"] for r in listed.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
-    d_subs = {lst: max(1, math.ceil(n / config.doc_block_rows)) for lst, n in sizes.items()}
-    size_vec = np.array([sizes.get(i, 0) for i in range(len(centres))])
-    min_probes = max(1, math.ceil(probe_share * len(centres)))
-
-    @pandas_udf("array<int>")
-    def probes(vectors: pd.Series) -> pd.Series:
-        out = []
-        for v in vectors:
-            q = np.asarray(v, dtype=np.float64)
-            sims = centres @ q
-            order = np.lexsort((np.arange(len(sims)), -sims))
-            covered = np.cumsum(size_vec[order])
-            need = max(min_probes, int(np.searchsorted(covered, min(k, n_d))) + 1)
-            out.append(order[:need].astype(np.int32))
-        return pd.Series(out)
-
-    q_blocks, _ = block_counts(n_q, 1, 1, config)
-    sub_map = F.create_map(*[x for lst, n in d_subs.items() for x in (F.lit(lst), F.lit(n))])
-    qtype = queries.schema[query_key].dataType.simpleString()
-    dtype = index.schema[doc_key].dataType.simpleString()
-    q_rep = (
-        queries.select(F.col(query_key).alias("qid"), "embedding", F.explode(probes(F.col("embedding"))).alias("list"))
-        .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(q_blocks)).cast("int"))
-        .withColumn("db", F.explode(F.sequence(F.lit(0), F.element_at(sub_map, F.col("list")) - 1)))
-    )
-    d_rep = listed.select(
-        F.col(doc_key).alias("doc_id"),
-        "embedding",
-        "list",
-        F.pmod(F.xxhash64(doc_key), F.element_at(sub_map, F.col("list"))).cast("int").alias("db"),
-        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("qb"),
-    )
-    n_parts = min(sum(d_subs.values()) * q_blocks, 8 * index.sparkSession.sparkContext.defaultParallelism)
-    return _score_blocks(q_rep, d_rep, ["list", "qb", "db"], n_parts, qtype, dtype, query_key, doc_key, k, config)
+    if budget >= n_d:
+        hits = nearest_candidates(queries, index, query_key, doc_key, k, config)
+        return hits, queries.select(query_key, F.lit(n_d).cast("long").alias("n_scored"))
+    numbered, lists = _in_lists(index, doc_key, n_d, budget, config)
+    qtype, dtype = queries.schema[query_key].dataType.simpleString(), index.schema[doc_key].dataType.simpleString()
+    shared = queries.sparkSession.sparkContext.broadcast((lists.leaders, lists.parts, lists.first, lists.sizes))
+    blocks = max(-(-n_d // config.doc_block_rows), 2 * queries.sparkSession.sparkContext.defaultParallelism)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Lists(*shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                some = batch.slice(at, 1024)
+                parts, scored = own.probed(_matrix(pa.Table.from_batches([some])), budget)
+                cuts = np.cumsum([0, *map(len, parts)])
+                named = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(parts), pa.int32()))
+                yield pa.RecordBatch.from_arrays([*some.columns, named, pa.array(scored)], ["qid", "embedding", "parts", "n_scored"])
+
+    spread_queries = queries.select(F.col(query_key).alias("qid"), "embedding")
+    probed = stored(spread_queries.mapInArrow(probe, f"qid {qtype}, embedding array<float>, parts array<int>, n_scored long"), "probes")
+    # A query goes once to each block of documents that holds some of its parts.
+    sent = probed.select("qid", "embedding", F.explode("parts").alias("part")).select("qid", "part", F.pmod("part", F.lit(blocks)).alias("block"))
+    sent = sent.groupBy("qid", "block").agg(F.collect_list("part").alias("parts")).join(probed.select("qid", "embedding"), "qid")
+    documents = numbered.withColumn("block", F.pmod("part", F.lit(blocks)))
+    found = sent.groupBy("block").cogroup(documents.groupBy("block")).applyInArrow(lambda q, d: _top_k_parts(q, d, k), f"qid {qtype}, doc_id {dtype}, score double")
+    return _merged(found, query_key, doc_key, k), probed.select(F.col("qid").alias(query_key), "n_scored")
 
 
 def _check_vectors(queries: DataFrame, index: DataFrame) -> tuple[int, int]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkb.config import RetrievalConfig
-from cohortkb.operators.retrieve import cosine_matrix, mmr_rerank, nearest_candidates
+from cohortkb.operators.retrieve import approx_nearest_candidates, cosine_matrix, mmr_rerank, nearest_candidates
 from cohortkb.plans import knowledge as K
 from cohortkb.plans import knowledge_jobs
 from cohortkb.session import load, new_work_dir
@@ -100,8 +100,6 @@ def test_refresh_equals_rebuild(spark, data_root):
 
 
 def test_approx_search_recall_and_shape(spark):
-    from cohortkb.operators.retrieve import approx_nearest_candidates
-
     rng = np.random.default_rng(13)
     centres = rng.integers(0, 5, size=(6, 12))
     docs = [(f"d{i:04d}", (centres[i % 6] + rng.integers(0, 2, size=12)).astype(float).tolist()) for i in range(600)]
@@ -109,7 +107,9 @@ def test_approx_search_recall_and_shape(spark):
     qdf = spark.createDataFrame(queries, "qid bigint, embedding array<float>")
     ddf = spark.createDataFrame(docs, "doc_id string, embedding array<float>")
     exact = brute_force(queries, docs, 20)
-    got = approx_nearest_candidates(qdf, ddf, "qid", "doc_id", 20).collect()
+    got, scored = approx_nearest_candidates(qdf, ddf, "qid", "doc_id", 20, budget=200)
+    got = got.collect()
+    assert {r["qid"]: r["n_scored"] <= 200 for r in scored.collect()} == {q: True for q, _ in queries}
     by_query = {}
     for r in got:
         by_query.setdefault(r["qid"], []).append(r)
@@ -123,3 +123,22 @@ def test_approx_search_recall_and_shape(spark):
         ok = [(q, r["doc_id"]) in exact_docs or abs(r["score"] - twentieth[q]) < 1e-12 for r in rows]
         shares.append(sum(ok) / len(ok))
     assert np.mean(shares) >= 0.9
+
+
+def test_approx_search_with_a_full_budget_is_exact(spark):
+    rng = np.random.default_rng(5)
+    docs = [(f"d{i:03d}", rng.integers(0, 4, size=8).astype(float).tolist()) for i in range(90)] + [("zero", [0.0] * 8)]
+    queries = [(i, rng.integers(0, 4, size=8).astype(float).tolist()) for i in range(10)] + [(99, [0.0] * 8)]
+    qdf, ddf = spark.createDataFrame(queries, "qid bigint, embedding array<float>"), spark.createDataFrame(docs, "doc_id string, embedding array<float>")
+    hits, scored = approx_nearest_candidates(qdf, ddf, "qid", "doc_id", 20, budget=91)
+    assert {(r["qid"], r["rank"], r["doc_id"]) for r in hits.collect()} == {(q, rank, d) for q, rank, d, _ in brute_force(queries, docs, 20)}
+    assert {r["n_scored"] for r in scored.collect()} == {91}
+
+
+def test_euclidean_distance_and_foreign_vectors(spark):
+    docs = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [3.0, 4.0]), ("c", [0.0, 0.0])], "doc_id string, embedding array<float>")
+    query = spark.createDataFrame([(1, [0.0, 1.0])], "qid bigint, embedding array<float>")
+    got = nearest_candidates(query, docs, "qid", k=3, metric="l2").orderBy("rank").collect()
+    assert [(r["doc_id"], round(r["score"], 6)) for r in got] == [("a", 1.0), ("c", 1.0), ("b", round(18**0.5, 6))]
+    with pytest.raises(ValueError, match="different embedders"):
+        nearest_candidates(query.withColumn("embedder", F.lit("x")), docs.withColumn("embedder", F.lit("y")), "qid")
