@@ -142,16 +142,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     sketched = saved(docs.mapInArrow(_sketch(shingle_words), kind), "sketches")
     sets = sketched.where("n_shingles > 0").groupBy("set_a", "set_b")
     sets = saved(sets.agg(F.min_by(F.struct("n_shingles", "bands", "brief", "parity"), "doc_id").alias("x"), F.min("doc_id").alias("id")).select("set_a", "set_b", "id", "x.*"), "shingle-sets")
-    members = sets.select("id", F.col("n_shingles").alias("n"), "brief", "parity", F.explode("bands").alias("key"), F.col("id").alias("label"))
+    members = sets.select("id", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
-    members = saved(members.join(shared, "key", "left_semi"), "bucket-members")
+    # Sketches follow the few members that share a bucket, not every band of every set.
+    described = sets.select("id", F.col("n_shingles").alias("n"), "brief", "parity", F.col("id").alias("label"))
+    members = saved(members.join(shared, "key", "left_semi").join(described, "id"), "bucket-members")
     texts = saved(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return saved(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
 
-    hubs = members.groupBy("key").agg(F.max_by(F.struct("id", "n", "brief", "parity", "label"), F.xxhash64("id", "key")).alias("hub")).select("key", "hub.*")
+    hubs = members.groupBy("key").agg(F.max_by(F.struct("id", "n", "brief", "parity", "label"), F.xxhash64("id")).alias("hub")).select("key", "hub.*")
     first = links(_pairs(members, hubs, percent))
     groups = components(first).withColumnRenamed("component", "label")
     members = members.drop("label").join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
@@ -159,8 +161,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     largest = largest.agg(F.max_by("label", F.struct("size", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     members = saved(members.join(largest.drop("groups"), "key"), "open-buckets")
     # Of two members in different groups, one at least is outside the bucket's largest group.
-    groups = components(first.union(links(_pairs(members, members.where("label != largest"), percent))))
-    classes = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    between = links(_pairs(members, members.where("label != largest"), percent))
+    for side in ("a", "b"):
+        between = between.join(groups.toDF(side, "label"), side, "left").withColumn(side, F.coalesce("label", side)).drop("label")
+    joined = components(between)  # of whole groups
+    classes = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("label", "id").alias("id")).join(joined, "id", "left")
+    classes = classes.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     return sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id",
         "n_shingles",
