@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkb.llm import alignment, decontaminate, languages, lines, main_text, near_duplicates, packing, repetition, secrets, substrings, token_table, toxicity, whitening
+from cohortkb.llm.samples import labelled_texts
 from cohortkb.session import load, new_work_dir
 
 #: Id added after each document's tokens.
@@ -47,7 +48,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score each document for toxicity; a quarter of the labelled ones is held out of training."""
     docs, held_out = load(spark, root, "documents"), _fold(4) == 2
     labels = load(spark, root, "labels").where(~held_out).select("doc_id", "toxic")
-    found = toxicity.toxic_spans(docs, docs.select("doc_id", "text").join(labels, "doc_id"), least=TOXIC)
+    found = toxicity.toxic_spans(docs, labelled_texts(docs, labels, "toxic", toxicity.SAMPLE_ROWS), least=TOXIC)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "spans")
 
 

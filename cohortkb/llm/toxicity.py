@@ -23,6 +23,8 @@ CODES = 1 << 20
 #: A word's features: its first 4, 5 and 6 bytes, and all of them.
 PREFIXES = (4, 5, 6, 1 << 30)
 STEPS = 256
+#: Texts of each label that the model is fitted on.
+SAMPLE_ROWS = 1500
 
 
 @dataclass
@@ -156,7 +158,7 @@ def _score(shared: Broadcast[tuple[np.ndarray, np.ndarray, np.ndarray]], least:
     return run
 
 
-def toxic_spans(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1500, least: float = 0.3) -> DataFrame:
+def toxic_spans(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, least: float = 0.3) -> DataFrame:
     """Find toxic words in each document and score it by the likeliest of them.
 
     `docs` has `doc_id` (long) and `text`; `labelled` has `text` and `toxic` (0 or 1). The model is
