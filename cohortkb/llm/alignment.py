@@ -57,7 +57,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 class Aligner(Pieces):
     """Aligns pieces of text, each beginning with a space, and remembers the links of each."""
 
-    kind, most = np.int64, 1_000_000
+    kind, most = np.int64, 400_000
 
     def __init__(self, byte_level: str, pieces: str):
         super().__init__()
@@ -128,7 +128,7 @@ ALIGNED = "slice long, doc_ids array<long>, doc_pieces array<int>, pieces array<
 def _aligned(byte_level: str, pieces: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, slice_ = aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, size=1 << 20):
             text = pc.fill_null(batch.column("text"), "")
             data, texts = text_bytes(pc.binary_join_element_wise(pa.scalar(" "), text, pa.scalar("")))
             starts = _distinct(np.append(np.flatnonzero(solid_ends(data)[:-1] & (data[1:] == 0x20)) + 1, texts[:-1]))
