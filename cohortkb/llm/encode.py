@@ -40,7 +40,7 @@ class Pieces:
     """Remembers a list of numbers for each distinct piece of text that it has met."""
 
     kind = np.uint32
-    #: Distinct pieces kept; beyond it, the table starts anew.
+    #: Distinct pieces kept; beyond it, those go that were looked up least often.
     most = 1_500_000
 
     def __init__(self):
@@ -49,6 +49,17 @@ class Pieces:
     def clear(self) -> None:
         self.known, self.which = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ends, self.values = np.zeros(1, np.int64), np.zeros(0, self.kind)
+        self.uses = np.zeros(0, np.int32)
+
+    def shrink(self) -> None:
+        """Keep the pieces looked up most often, at most half of those allowed."""
+        least = np.sort(self.uses)[-(self.most // 2)] + 1
+        rows = np.flatnonzero(self.uses >= least)
+        place = np.full(len(self.uses), -1)
+        place[rows] = np.arange(len(rows))
+        self.values, self.ends = self.listed(rows)
+        self.uses, which = self.uses[rows], place[self.which]
+        self.known, self.which = self.known[which >= 0], which[which >= 0]
 
     def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All numbers of the pieces, and how many each has."""
@@ -58,7 +69,7 @@ class Pieces:
         """The row in the table of each distinct piece, and which of these each piece is."""
         hashes, first, piece = np.unique(span_hashes(_BYTE[data], starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > self.most:
-            self.clear()
+            self.shrink()
         at = np.searchsorted(self.known, hashes)
         new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != hashes) if len(self.known) else np.arange(len(hashes))
         if len(new):
@@ -68,8 +79,11 @@ class Pieces:
             self.which = np.insert(self.which, at[new], len(self.ends) - 1 + np.arange(len(new)))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             self.values = np.concatenate([self.values, values.astype(self.kind)])
+            self.uses = np.append(self.uses, np.zeros(len(new), np.int32))
             at = np.searchsorted(self.known, hashes)
-        return self.which[at] if len(hashes) else np.zeros(0, np.int64), piece
+        rows = self.which[at] if len(hashes) else np.zeros(0, np.int64)
+        self.uses[rows] += 1
+        return rows, piece
 
     def listed(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the given rows in turn, and the offset of each row's first."""

@@ -6,9 +6,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from cohortkb.llm.encode import Encoder
 from cohortkb.llm.packing import pack_documents
 from cohortkb.llm.token_table import read_token_table, token_checksums, write_token_table
 
@@ -61,3 +63,12 @@ def test_empty_table(spark, tmp_path):
     write_token_table(_frame(spark).limit(0), str(tmp_path / "ids"), _path("word_bpe_49k.json"), 1)
     assert token_checksums(spark, str(tmp_path / "ids")).count() == 0
     assert pack_documents(_frame(spark).limit(0), _path("byte_bpe_50k.json"), 1).count() == 0
+
+
+def test_pieces_dropped_from_a_full_table_are_learned_again():
+    own, other = Encoder(_path("byte_bpe_50k.json")), Encoder(_path("byte_bpe_50k.json"))
+    own.most = 40
+    for turn in range(12):
+        texts = pa.array([f"often seen words {turn} " + " ".join(f"w{turn * k}" for k in range(20))])
+        assert own.encode(texts, 1)[0].tolist() == other.encode(texts, 1)[0].tolist()
+    assert len(own.known) < len(other.known)
