@@ -41,7 +41,7 @@ class Pieces:
 
     kind = np.uint32
     #: Distinct pieces kept; beyond it, those go that were looked up least often.
-    most = 1_500_000
+    most = 800_000
 
     def __init__(self):
         self.clear()

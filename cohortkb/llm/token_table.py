@@ -20,7 +20,7 @@ from cohortkb.llm.words import lists, slices
 
 SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 #: Text encoded at a time, and text in each file.
-BATCH_BYTES, FILE_BYTES = 256 << 10, 64 << 20
+BATCH_BYTES, FILE_BYTES = 1 << 20, 64 << 20
 WRITER = {
     "compression": "zstd",
     "parquet.enable.dictionary": "true",
