@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortkb.config import RetrievalConfig
+from cohortkb.operators import retrieve
 from cohortkb.operators.retrieve import approx_nearest_candidates, cosine_matrix, mmr_rerank, nearest_candidates
 from cohortkb.plans import knowledge as K
 from cohortkb.plans import knowledge_jobs
+from cohortkb.plans.answering import question_vectors
 from cohortkb.session import load, new_work_dir
 
 
@@ -43,6 +46,34 @@ def test_nearest_matches_brute_force(spark, block_rows):
     assert got == brute_force(queries, docs, 20)
 
 
+def test_search_leaves_out_documents_that_cannot_come_near(monkeypatch):
+    """Queries of many words never meet documents of two words, and the hits are those of brute force."""
+    rng = np.random.default_rng(5)
+    short = np.zeros((3000, 32))
+    short[np.arange(3000), rng.integers(0, 16, 3000)] = 1
+    short[np.arange(3000), rng.integers(16, 32, 3000)] = 2
+    docs = np.concatenate([short, rng.integers(1, 5, (100, 32))])
+    queries = np.concatenate([rng.integers(1, 5, (20, 32)), np.zeros((1, 32))])
+    vectors = lambda m: pa.array(m.tolist(), pa.list_(pa.float32()))
+    q = pa.table({"qid": np.arange(21), "embedding": vectors(queries)})
+    d = pa.table({"doc_id": [f"d{i:04d}" for i in range(3100)], "embedding": vectors(docs)})
+    scored, dots = [], retrieve._dots
+    monkeypatch.setattr(retrieve, "_dots", lambda a, b: scored.append(len(a) * len(b)) or dots(a, b))
+    hits = retrieve._top_k_block(q, d, 5, 21 * 200, "cosine").to_pylist()
+    scores = cosine_matrix(queries, docs)
+    expected = {(i, f"d{j:04d}", round(scores[i, j], 12)) for i in range(21) for j in np.lexsort((np.arange(3100), -scores[i]))[:5]}
+    assert {(h["qid"], h["doc_id"], round(h["score"], 12)) for h in hits} == expected
+    assert sum(scored[:-1]) < 21 * 3100 / 2
+
+
+def test_questions_with_equal_vectors_are_searched_once(spark):
+    texts = [("a", "How many cases?"), ("b", "how many CASES"), ("c", "cases: how many?"), ("d", "Which genes?")]  # made up for the test
+    keys, vectors = question_vectors(spark.createDataFrame(texts, "text_key string, text string"))
+    assert vectors.count() == 2
+    found = {r["text_key"]: r["vector_key"] for r in keys.collect()}
+    assert len(found) == 4 and found["a"] == found["b"] == found["c"] != found["d"]
+
+
 def test_mismatched_lengths_fail(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0])], "qid bigint, embedding array<float>")
     ddf = spark.createDataFrame([("a", [1.0, 0.0, 0.0])], "doc_id string, embedding array<float>")
