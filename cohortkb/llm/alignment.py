@@ -227,7 +227,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     `12,7|30;5|6,8`. NULL and empty texts, and those whose bytes the tokens don't give back, have no
     tokens: zeros and an empty string. Repeated rows count as documents of their own.
     """
-    aligned = saved(docs.select("doc_id", "text").mapInArrow(_aligned(byte_level, pieces), ALIGNED), "aligned-pieces", compression="zstd")
+    aligned = saved(docs.select("doc_id", "text").mapInArrow(_aligned(byte_level, pieces), ALIGNED), "aligned-pieces", compression="zstd", group_bytes=8 << 20)
     buckets = max(aligned.count() // BUCKET_SLICES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sent = aligned.select("slice", "pairs", "docs").mapInArrow(_dealt(buckets), "bucket int, slice long, pairs array<long>, docs array<int>")
     totals = sent.groupBy("bucket").applyInArrow(_totals, "slice long, pairs array<long>, totals array<long>")

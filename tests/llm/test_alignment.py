@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortkb.llm.alignment import align_tokens, byte_symbols
+from cohortkb.llm.work import saved
 
 TEXTS = [
     None, "", " ", "  ", "Hello  World", " a", "a ", "a  \n", "a\n\n b\t c ", "x \n  b  c", "né  x  　y  ", "it's 12,5 %\r\n", "<|endoftext|> <s> </s> <0x0A>", "漢字 かな  가😀 𒀀",
@@ -58,3 +62,10 @@ def test_alignment_equals_plain_version(spark):
     assert [i for i, x in enumerate(want) if got[i] != x] == []
     assert want[4][0] and len(got) == len(TEXTS)
     assert align_tokens(docs.limit(0), *paths).count() == 0
+
+
+def test_rows_of_megabytes_lie_in_small_row_groups(spark):
+    """Readers hold a row group at a time, so their memory doesn't grow with the table."""
+    rows = spark.range(0, 60, 1, 1).select(F.expr("transform(sequence(1, 50000), x -> xxhash64(x, id))").alias("numbers"))
+    (path,) = saved(rows, "long-rows", group_bytes=1 << 20).inputFiles()
+    assert pq.ParquetFile(urlparse(path).path).metadata.num_row_groups > 10
