@@ -166,6 +166,22 @@ def test_approx_search_with_a_full_budget_is_exact(spark):
     assert {r["n_scored"] for r in scored.collect()} == {91}
 
 
+def test_approx_searches_share_their_lists_and_merge_hits_early(spark, monkeypatch):
+    """One dealing of the documents serves several budgets; merging after each part loses no hit."""
+    rng = np.random.default_rng(3)
+    docs = pa.table({"doc_id": [f"d{i:03d}" for i in range(300)], "embedding": pa.array(rng.integers(0, 4, (300, 8)).tolist(), pa.list_(pa.float32())), "part": pa.array(np.arange(300) % 30, pa.int32())})
+    queries = pa.table({"qid": np.arange(9), "embedding": pa.array(rng.integers(0, 4, (9, 8)).tolist(), pa.list_(pa.float32())), "parts": pa.array([list(range(30))] * 9, pa.list_(pa.int32()))})
+    whole = retrieve._top_k_block(queries, docs, 5, 1 << 12, "cosine").sort_by([("qid", "ascending"), ("score", "descending"), ("doc_id", "ascending")])
+    monkeypatch.setattr(retrieve, "MERGED_AT", 0)
+    assert retrieve._top_k_parts(queries, docs, 5).select(["qid", "doc_id"]).equals(whole.select(["qid", "doc_id"]))
+    index, asked = spark.createDataFrame(docs.drop(["part"])), spark.createDataFrame(queries.drop(["parts"]))
+    lists = retrieve.deal_to_lists(index)
+    monkeypatch.setattr(retrieve, "deal_to_lists", None)
+    for budget in (100, 200):
+        hits, scored = approx_nearest_candidates(asked, index, "qid", k=5, budget=budget, lists=lists)
+        assert hits.count() == 45 and scored.filter(F.col("n_scored") <= budget).count() == 9
+
+
 def test_euclidean_distance_and_foreign_vectors(spark):
     docs = spark.createDataFrame([("a", [0.0, 0.0]), ("b", [3.0, 4.0]), ("c", [0.0, 0.0])], "doc_id string, embedding array<float>")
     query = spark.createDataFrame([(1, [0.0, 1.0])], "qid bigint, embedding array<float>")
