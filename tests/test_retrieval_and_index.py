@@ -13,7 +13,7 @@ from cohortkb.config import RetrievalConfig
 from cohortkb.operators import retrieve
 from cohortkb.operators.retrieve import approx_nearest_candidates, cosine_matrix, mmr_rerank, nearest_candidates
 from cohortkb.plans import knowledge as K
-from cohortkb.plans import knowledge_jobs
+from cohortkb.plans import answering, knowledge_jobs
 from cohortkb.plans.answering import question_vectors
 from cohortkb.session import load, new_work_dir
 
@@ -74,6 +74,16 @@ def test_questions_with_equal_vectors_are_searched_once(spark):
     assert len(found) == 4 and found["a"] == found["b"] == found["c"] != found["d"]
 
 
+def test_source_previews_are_put_together_once_per_text(spark, data_root, monkeypatch):
+    updates = load(spark, os.path.join(data_root, "sf0.001"), "chat_messages")
+    docs = spark.createDataFrame([("a", "s", "Median age of onset"), ("b", "s", "Genes")], "doc_id string, source string, text string")
+    counted, summarize = [], answering.summarize_sources
+    monkeypatch.setattr(answering, "summarize_sources", lambda hits, key: counted.append(hits.count()) or summarize(hits, key))
+    questions = answering.routed_questions(updates)
+    assert answering.source_previews(updates, answering.embed_text(docs)).count() == questions.count()
+    assert counted == [2 * questions.select("text_key").distinct().count()]
+
+
 def test_mismatched_lengths_fail(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0])], "qid bigint, embedding array<float>")
     ddf = spark.createDataFrame([("a", [1.0, 0.0, 0.0])], "doc_id string, embedding array<float>")
