@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkb.config import ModelConfig
 from cohortkb.operators.messages import exposed_case_records
-from cohortkb.plans import case_jobs, chat_jobs
+from cohortkb.plans import case_jobs, chat_jobs, scoring
 from cohortkb.plans.enrich import enrich_cases
 from cohortkb.plans.scoring import SCORE_COLUMNS, CaseModels, compare_depths
 from cohortkb.session import load
@@ -66,6 +66,22 @@ def test_depths_are_compared_on_unseen_cases(spark):
     assert compare_depths(cases.limit(0), depths=(2,), config=SMALL).count() == 0
 
 
+def test_depths_are_compared_with_one_forest_at_a_time(spark, data_dir, monkeypatch):
+    fitting, most, fit = [], [], scoring.train_forest
+
+    def counted(*args):
+        fitting.append(1)
+        most.append(len(fitting))
+        try:
+            return fit(*args)
+        finally:
+            fitting.pop()
+
+    monkeypatch.setattr(scoring, "train_forest", counted)
+    compare_depths(load(spark, data_dir, "cases_typed").limit(300), depths=(2,), folds=3, config=SMALL)
+    assert most == [1, 1, 1]
+
+
 def _exposed(text: str) -> set[int]:
     found, at = {*re.findall(r"Case ([0-9]+):", text), *re.findall(r"""(?i)\bcaseid[ '":]+([0-9]+)""", text)}, None
     for line in re.split(r"\r?\n", text):
