@@ -84,6 +84,14 @@ def test_source_previews_are_put_together_once_per_text(spark, data_root, monkey
     assert counted == [2 * questions.select("text_key").distinct().count()]
 
 
+def test_answers_are_computed_once_though_filtered(spark):
+    questions = spark.createDataFrame([("a", "What is the median age?"), ("b", "hello")], "text_key string, text string")  # made up for the test
+    docs = spark.createDataFrame([("d", "s", "Genes differ. The median age is 58.")], "doc_id string, source string, text string")
+    answers = answering.answer_texts(questions, answering.embed_text(docs)).select("text_key", "answer").filter("answer is not null")
+    assert answers._jdf.queryExecution().optimizedPlan().toString().count("array_max(") == 1
+    assert [tuple(r) for r in answers.collect()] == [("a", "The median age is 58.")]
+
+
 def test_mismatched_lengths_fail(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0])], "qid bigint, embedding array<float>")
     ddf = spark.createDataFrame([("a", [1.0, 0.0, 0.0])], "doc_id string, embedding array<float>")
