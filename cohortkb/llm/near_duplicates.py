@@ -123,6 +123,14 @@ def _pairs(some: DataFrame, others: DataFrame, percent: int) -> DataFrame:
     return near.select(F.greatest("a.id", "b.id").alias("a"), F.least("a.id", "b.id").alias("b")).distinct()
 
 
+def _open_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that still hold several groups, with their group and the bucket's largest one."""
+    members = members.drop("label", "largest").join(groups.withColumnRenamed("component", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+    sizes = members.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key")
+    largest = sizes.agg(F.max_by("label", F.struct("size", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    return saved(members.join(largest.drop("groups"), "key"), "open-buckets")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of `percent` % (75 or more).
 
@@ -132,10 +140,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     (whether it is that document). NULL texts and texts without words have no shingles and
     link with nothing; a text of fewer words than a shingle is one shingle.
 
-    Equal sets count once. First, all members of each bucket are compared with one of them, which
-    joins most of a large group of copies at a comparison or two for each copy. Then every pair of
-    a bucket whose members are still in different groups is compared, so that a text which is
-    similar to a single member of a large group finds it.
+    Equal sets count once. First, all members of each bucket are compared with one of them, the same
+    in many buckets, which joins most of a large group of copies at a comparison or two for each copy.
+    Copies that are too far from that one meet another in each bucket that still holds several groups.
+    Then every pair of a bucket whose members are still in different groups is compared, so that a text
+    which is similar to a single member of a large group finds it.
     """
     docs = docs.select("doc_id", "text")
     kind = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, brief array<long>, parity array<long>"
@@ -153,20 +162,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
         sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return saved(sides.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
 
-    hubs = members.groupBy("key").agg(F.max_by(F.struct("id", "n", "brief", "parity", "label"), F.xxhash64("id")).alias("hub")).select("key", "hub.*")
-    first = links(_pairs(members, hubs, percent))
-    groups = components(first).withColumnRenamed("component", "label")
-    members = members.drop("label").join(groups, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    largest = members.groupBy("key", "label").agg(F.count("*").alias("size")).groupBy("key")
-    largest = largest.agg(F.max_by("label", F.struct("size", "label")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    members = saved(members.join(largest.drop("groups"), "key"), "open-buckets")
+    def hubs(*by: str) -> DataFrame:
+        """One member of each bucket: the last by a hash of its id and the columns named."""
+        last = F.max_by(F.struct("id", "n", "brief", "parity", "label"), F.xxhash64("id", *by))
+        return members.groupBy("key").agg(last.alias("hub")).select("key", "hub.*")
+
+    found = links(_pairs(members, hubs(), percent))
+    members = _open_buckets(members, components(found))
+    found = found.union(links(_pairs(members, hubs("key"), percent)))
+    members = _open_buckets(members, components(found))
     # Of two members in different groups, one at least is outside the bucket's largest group.
-    between = links(_pairs(members, members.where("label != largest"), percent))
-    for side in ("a", "b"):
-        between = between.join(groups.toDF(side, "label"), side, "left").withColumn(side, F.coalesce("label", side)).drop("label")
-    joined = components(between)  # of whole groups
-    classes = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("label", "id").alias("id")).join(joined, "id", "left")
-    classes = classes.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    found = found.union(links(_pairs(members, members.where("label != largest"), percent)))
+    groups = components(found).withColumnRenamed("component", "label")
+    classes = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("label", "id").alias("component"))
     return sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(classes, ["set_a", "set_b"], "left").select(
         "doc_id",
         "n_shingles",

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from cohortkb.llm import near_duplicates as near_duplicates_module
 from cohortkb.llm.decontaminate import benchmark_hits
 from cohortkb.llm.near_duplicates import near_duplicates
 from cohortkb.llm.repetition import repetition_rules
@@ -75,6 +76,25 @@ def test_text_similar_to_one_member_of_a_large_group(spark):
     assert {r.component_id for r in found} == {0} and len(found) == 1032
 
 
+def test_large_group_of_edited_copies_takes_few_comparisons(spark, monkeypatch):
+    """Made-up texts: 600 copies of one text, each with edits of its own, so that many pairs stay below 75 %."""
+    rng, compared, pairs = random.Random(3), [], near_duplicates_module._pairs
+
+    def counted(*args):
+        found = pairs(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_duplicates_module, "_pairs", counted)
+    texts = []
+    for i in range(600):
+        edits = set(rng.sample(range(0, 300, 6), rng.choice([1, 3, 5, 7])))
+        texts.append(" ".join(f"new{i}-{k}" if k in edits else f"word{k}" for k in range(300)))
+    found = near_duplicates(_frame(spark, texts)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared[1:]) < len(texts) // 4  # the first turn compares each copy with one or a few
+
+
 def test_benchmark_hits_equal_plain_search(spark, texts):
     items = [("a", texts[11]), ("b", "Ab1 the2"), ("c", None), ("d", ",;"), (None, "one"), ("e", "one"), ("f", " ".join((texts[20] or "").split()[:40]))]
     want = []
