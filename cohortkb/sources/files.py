@@ -54,16 +54,24 @@ def _passed_over(name: str) -> bool:
 
 
 def _skipped_files(spark: SparkSession, root: str, suffix: str) -> list[tuple[str, int]]:
-    """Path and length of the files below `root` that Spark's reader leaves out."""
-    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    """Path and length of the files below `root` that Spark's reader leaves out.
+
+    Lists one folder at a time: a recursive listing also looks up the owner, rights and blocks of every file.
+    """
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
     store = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    inside = len(store.makeQualified(top).toString().rstrip("/")) + 1
-    found, listing = [], store.listFiles(top, True)
-    while listing.hasNext():
-        status = listing.next()
-        path = status.getPath().toString()
-        if path.endswith(suffix) and (not status.getLen() or any(map(_passed_over, path[inside:].split("/")))):
-            found.append((path, status.getLen()))
+    top = store.makeQualified(top)
+    inside = len(top.toString().rstrip("/")) + 1
+    found, folders = [], [top]
+    while folders:
+        for status in store.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+                continue
+            path, length = status.getPath().toString(), status.getLen()
+            if path.endswith(suffix) and (not length or any(map(_passed_over, path[inside:].split("/")))):
+                found.append((path, length))
     return found
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from cohortkb.operators.answer import append_events, route_column
 from cohortkb.operators.clean import raw_value_issues
 from cohortkb.plans.knowledge import build_knowledge_base
 from cohortkb.session import load
-from cohortkb.sources.files import scan_files
+from cohortkb.sources.files import _skipped_files, scan_files
 
 
 def test_scan_returns_every_file(spark, tmp_path):
@@ -26,6 +27,15 @@ def test_scan_returns_every_file(spark, tmp_path):
     assert [r.path for r in scan_files(spark, str(tmp_path), first_only=True).collect()] == [min(got, key=str.encode)]
 
 
+def test_scan_looks_up_no_rights_of_single_files(spark, tmp_path):
+    """Where that starts a process, it takes some milliseconds for each file."""
+    for i in range(1000):
+        (tmp_path / f"{i}.txt").write_bytes(b"text" if i else b"")
+    began = time.monotonic()
+    assert [length for _, length in _skipped_files(spark, str(tmp_path), ".txt")] == [0]
+    assert time.monotonic() - began < 2.5
+
+
 def test_issues_of_an_empty_table(spark, data_root):
     raw = load(spark, f"{data_root}/sf0.001", "cases_raw")
     got = raw_value_issues(raw.limit(0)).collect()
