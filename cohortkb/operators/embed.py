embed_chat_questions: count token slots on Arrow lists

Symptom: Python workers used almost half of the CPU time of embed_chat_questions, though they only count small numbers.
Evidence: on 841,581 questions the profiler showed 587 Python CPU seconds a GB. In a trial on 400,000 texts most of that went into turning lists into pandas objects and back.
Fix: the counting function takes and returns Arrow lists and counts each text with NumPy, as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1002 -> 719 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 77 -> 51 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6273 -> 2877 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 122 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1355 -> 549 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 119 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from cohortkb.config import EMBED_DIM, EMBEDDER_NAME
 from cohortkb.functions.columns import tokens
@@ -29,11 +30,15 @@ def hash_slots(text: Column, dim: int = EMBED_DIM) -> Column:
 
 
 def _count_slots(dim: int):
-    @pandas_udf("array<float>")
-    def count_slots(slots: pd.Series) -> pd.Series:
-        return pd.Series(
-            [np.bincount(np.asarray(s, dtype=np.int64), minlength=dim).astype(np.float32) for s in slots]
-        )
+    """Token counts per slot. Arrow lists come and go as they are: turning them into pandas objects costs more than counting."""
+
+    @arrow_udf("array<float>")
+    def count_slots(slots: pa.Array) -> pa.Array:
+        counts = np.zeros((len(slots), dim), dtype=np.float32)
+        numbers, bounds = slots.values.to_numpy(), slots.offsets.to_numpy()
+        for i in range(len(slots)):
+            counts[i] = np.bincount(numbers[bounds[i] : bounds[i + 1]], minlength=dim)
+        return pa.ListArray.from_arrays(np.arange(len(slots) + 1, dtype=np.int32) * dim, counts.ravel())
 
     return count_slots
 

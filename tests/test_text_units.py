@@ -1,12 +1,14 @@
-"""Pure-Python helpers: the recursive chunker and maximal marginal relevance."""
+"""Text helpers: the recursive chunker, the hashing embedder and maximal marginal relevance."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortkb.operators.documents import split_text
+from cohortkb.operators.embed import _count_slots, embed_text
 from cohortkb.operators.retrieve import cosine_matrix, mmr_select
 
 
@@ -82,3 +84,21 @@ def test_cosine_of_zero_vector_is_zero():
     c = cosine_matrix(a, a)
     assert c[0, 0] == 0 and c[0, 1] == 0
     assert abs(c[1, 1] - 1.0) < 1e-12
+
+
+def test_slots_are_counted_on_arrow_lists(spark):
+    slots = pa.array([[3], [1, 1, 0], [], [2]], pa.list_(pa.int32()))
+    counts = [[0, 0, 0, 1], [1, 2, 0, 0], [0, 0, 0, 0], [0, 0, 1, 0]]
+    count = _count_slots(4).func
+    assert count(slots).to_pylist() == counts
+    assert count(slots[1:3]).to_pylist() == counts[1:3]
+    assert count(slots[:0]).to_pylist() == []
+
+
+def test_embedding_of_missing_and_repeated_texts(spark):
+    texts = [None, "", "?!", "Gene SOD1", "Gene SOD1", "gene, sod1"]
+    rows = embed_text(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), dim=512).orderBy("id").collect()
+    vectors = [r["embedding"] for r in rows]
+    assert {len(v) for v in vectors} == {512}
+    assert [sum(v) for v in vectors] == [0, 0, 0, 2, 2, 2]
+    assert vectors[3] == vectors[4] == vectors[5]
