embed_chat_questions: convert only the hash digits that decide a slot

Symptom: after counting, most of the CPU time of embed_chat_questions goes into turning hashes of tokens into slot numbers.
Evidence: in a trial on 400,000 texts, converting eight hexadecimal digits of each hash took over a third of the time for slots. With 256 slots the last two of these digits decide alone.
Fix: the conversion reads only as many of the eight digits as matter for the number of slots, or all of them where each one does. Slots are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1002 -> 719 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 77 -> 51 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6273 -> 2877 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 122 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1355 -> 549 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 119 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -25,7 +25,8 @@ from cohortkb.functions.columns import tokens
 
 def hash_slots(text: Column, dim: int = EMBED_DIM) -> Column:
     """Slot of every token of the text (empty for NULL or token-free text)."""
-    slot = lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"), F.lit(dim))
+    digits = next((n for n in range(1, 8) if 16**n % dim == 0), 8)  # those before them add multiples of `dim`
+    slot = lambda t: F.pmod(F.conv(F.substring(F.md5(t), 9 - digits, digits), 16, 10).cast("bigint"), F.lit(dim))
     return F.transform(F.coalesce(tokens(text), F.array().cast("array<string>")), slot).cast("array<int>")
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import md5
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortkb.operators.documents import split_text
-from cohortkb.operators.embed import _count_slots, embed_text
+from cohortkb.operators.embed import _count_slots, embed_text, hash_slots
 from cohortkb.operators.retrieve import cosine_matrix, mmr_select
 
 
@@ -102,3 +105,12 @@ def test_embedding_of_missing_and_repeated_texts(spark):
     assert {len(v) for v in vectors} == {512}
     assert [sum(v) for v in vectors] == [0, 0, 0, 2, 2, 2]
     assert vectors[3] == vectors[4] == vectors[5]
+
+
+def test_slots_come_from_the_last_digits_that_count(spark):
+    words = [f"word{i}" for i in range(200)]
+    df = spark.createDataFrame([(" ".join(words),), (None,)], "text string")
+    for dim in (16, 256, 300, 512):
+        slots = [r[0] for r in df.select(hash_slots(F.col("text"), dim)).collect()]
+        assert slots == [[int(md5(w.encode()).hexdigest()[:8], 16) % dim for w in words], []]
+    assert ", 7, 2)" in str(hash_slots(F.col("text"), 256))
