embed_chat_questions: find blank messages without trimming all others

Symptom: routing rewrote the text of every chat message only to see whether anything was left of it.
Evidence: in a trial on 400,000 texts, trimming took 1.0 to 1.2 s of the 1.1 to 1.4 s for routing.
Fix: a message is blank if no character other than white space is found in it, and the search ends at the first one. Routes are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1002 -> 719 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 77 -> 51 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6273 -> 2877 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 122 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1355 -> 549 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 119 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -32,7 +32,7 @@ UNIT_SPLIT = r"\r?\n|(?<=[.!?])\p{IsWhite_Space}+"
 
 def route_column(text: Column) -> Column:
     """'ignore' for missing or blank text and for commands, 'start' for /start, else 'question'."""
-    blank = text.isNull() | (strip_ws(text) == "")
+    blank = text.isNull() | ~text.rlike(r"(?U)\S")
     return (
         F.when(blank, F.lit("ignore"))
         .when(text.rlike(START_PATTERN), F.lit("start"))

@@ -55,6 +55,13 @@ def test_start_command_before_any_white_space(spark):
     assert [r[0] for r in rows.select(route_column(F.col("text"))).collect()] == ["start", "start", "start", "ignore", "start"]
 
 
+def test_blank_texts_are_ignored_without_trimming_the_others(spark):
+    texts = [None, "", " \t\n", "\u00a0\u2003\u3000\u0085", "\u200b", " a ", "\n?\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(route_column(F.col("text")).alias("route"))
+    assert [r[0] for r in rows.collect()] == ["ignore"] * 4 + ["question"] * 3
+    assert "regexp_replace" not in rows._jdf.queryExecution().toString()
+
+
 def test_events_are_appended(spark, tmp_path):
     events = spark.createDataFrame([("r1", 1)], "request_id string, seq int")
     append_events(events, str(tmp_path / "audit"))
