@@ -182,11 +182,11 @@ def refresh_knowledge_base(
 ) -> tuple[DataFrame | None, dict]:
     """Bring the index at `root` up to date with the current inputs.
 
-    The current corpus is derived once more (cheap: chunking and rendering), stored and joined on
-    doc_id with the previous index, and only documents whose text is new or changed are embedded;
-    the rest keep their stored vectors. The result equals a full rebuild. An empty current
-    corpus writes nothing. Returns the published index and counts of added, changed,
-    removed and kept documents.
+    The current corpus is derived once more (cheap: chunking and rendering), stored and compared with
+    the texts of the previous index. Documents that differ are stored too: they are counted for the
+    report, and those whose text is new or changed are embedded. The rest keep their stored vectors.
+    The result equals a full rebuild. An empty current corpus writes nothing. Returns the published
+    index and counts of added, changed, removed and kept documents.
     """
     corpus = build_corpus(files, cases)
     corpus = stored(corpus, "corpus") if corpus is not None else None
@@ -197,26 +197,20 @@ def refresh_knowledge_base(
         index, _ = build_knowledge_base(spark, files, cases, root)
         n = index.count() if index is not None else 0
         return index, {"added": n, "changed": 0, "removed": 0, "kept": 0}
-    old = previous.select(
-        "doc_id", F.col("text").alias("__old_text"), F.col("embedding").alias("__old_embedding"),
-        F.col("embedder").alias("__old_embedder"),
-    )
-    joined = corpus.join(old, on="doc_id", how="left")
     same = F.coalesce(F.col("__old_text") == F.col("text"), F.lit(False))
-    kept = joined.filter(same).select(
-        *CORPUS_COLUMNS, F.col("__old_embedding").alias("embedding"), F.col("__old_embedder").alias("embedder")
-    )
-    fresh = embed_corpus(joined.filter(~same).select(*CORPUS_COLUMNS))
-    index = kept.unionByName(fresh)
+    status = F.when(F.col("kind").isNull(), "removed").when(F.col("__old_text").isNull(), "added").otherwise("changed")
+    old = previous.withColumnRenamed("text", "__old_text")
+    compared = corpus.join(old.select("doc_id", "__old_text"), on="doc_id", how="full")
+    differing = stored(compared.filter(~same).select(*CORPUS_COLUMNS, status.alias("status")), "differing")
+    kept = corpus.join(old.select("doc_id", "__old_text", "embedding", "embedder"), on="doc_id").filter(same)
+    fresh = embed_corpus(differing.filter(F.col("status") != "removed").select(*CORPUS_COLUMNS))
+    written = Observation()
+    index = kept.select(*INDEX_COLUMNS).unionByName(fresh).observe(written, F.count(F.lit(1)).alias("n"))
     version = write_index(index, root)
     if version is None:
         return previous, {"added": 0, "changed": 0, "removed": 0, "kept": 0}
-    published = spark.read.parquet(version)
-    status = joined.select(
-        F.when(F.col("__old_text").isNull(), "added").when(same, "kept").otherwise("changed").alias("s")
-    ).groupBy("s").count().collect()
-    report = {"added": 0, "changed": 0, "kept": 0}
-    report.update({r["s"]: r["count"] for r in status})
-    report["removed"] = previous.join(corpus.select("doc_id"), on="doc_id", how="left_anti").count()
+    report = {"added": 0, "changed": 0, "removed": 0}
+    report.update({r["status"]: r["count"] for r in differing.groupBy("status").count().collect()})
+    report["kept"] = written.get["n"] - report["added"] - report["changed"]
     log.info("refresh: %s", report)
-    return published, report
+    return spark.read.parquet(version), report

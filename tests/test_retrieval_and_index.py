@@ -167,6 +167,27 @@ def test_refresh_equals_rebuild(spark, data_root):
     assert report["added"] > 0 and report["kept"] > 0
 
 
+def test_refresh_reads_the_previous_texts_twice_and_reports_every_document(spark, monkeypatch):
+    cases = [(i, "Male", 50 + i, "SOD1", "v", 20, "Slow", "1") for i in range(6)] + [(5, "Male", 55, "SOD1", "v", 20, "Slow", "1")]
+    schema = "caseid int, sex string, ageofonset int, gene string, variant string, survivalmonths int, progressionrate string, target_estagio_real string"
+    before = spark.createDataFrame(cases, schema)
+    after = before.filter("caseid > 0").withColumn("ageofonset", F.when(F.col("caseid") == 1, 80).otherwise(F.col("ageofonset")))
+    after = after.union(spark.createDataFrame([(9, None, None, None, None, None, None, None)], schema))
+    root = new_work_dir(spark, "refresh-test")
+    K.build_knowledge_base(spark, None, before, root)
+    joins, join = [], type(before).join
+    monkeypatch.setattr(type(before), "join", lambda *args, **named: joins.append(named) or join(*args, **named))
+    refreshed, report = K.refresh_knowledge_base(spark, root, None, after)
+    assert len(joins) == 2
+    # the case that comes twice meets both of its earlier documents; the summary has changed
+    assert report == {"added": 1, "changed": 2, "removed": 1, "kept": 7}
+    rebuilt, _ = K.build_knowledge_base(spark, None, after)
+    columns = ["doc_id", "text", "embedding", "embedder"]
+    assert {repr(r) for r in refreshed.select(columns).collect()} == {repr(r) for r in rebuilt.select(columns).collect()}
+    _, again = K.refresh_knowledge_base(spark, root, None, after.distinct())
+    assert (again["added"], again["changed"], again["removed"]) == (0, 1, 0)
+
+
 def test_approx_search_recall_and_shape(spark):
     rng = np.random.default_rng(13)
     centres = rng.integers(0, 5, size=(6, 12))
