@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf, pandas_udf
 
@@ -92,25 +92,19 @@ def embed_text(
     return df.withColumns({"embedding": run(F.col(text_col)), "embedder": F.lit(name or "custom")})
 
 
-def uniform_aggregates() -> list[Column]:
-    """Shortest and longest embedding, first and last embedder name, and rows without one."""
-    return [
+def check_uniform(index: DataFrame) -> tuple[int, str]:
+    """Raise unless every embedding has the same length and one embedder name occurs.
+
+    One aggregation over the index; returns (dimension, embedder name).
+    """
+    row = index.agg(
         F.min(F.size("embedding")).alias("dmin"),
         F.max(F.size("embedding")).alias("dmax"),
         F.min("embedder").alias("emin"),
         F.max("embedder").alias("emax"),
         F.count(F.when(F.col("embedder").isNull(), 1)).alias("enull"),
-    ]
-
-
-def check_uniform(index: DataFrame | Observation) -> tuple[int, str]:
-    """Raise unless every embedding has the same length and one embedder name occurs.
-
-    Takes the index, which is read for one aggregation, or `uniform_aggregates` as observed while its
-    rows were written. Returns (dimension, embedder name).
-    """
-    row = index.get if isinstance(index, Observation) else index.agg(*uniform_aggregates()).first()
-    if row["dmin"] is None:
+    ).first()
+    if row is None or row["dmin"] is None:
         return 0, ""
     if row["dmin"] != row["dmax"]:
         raise ValueError(f"embeddings differ in length: {row['dmin']} and {row['dmax']}")

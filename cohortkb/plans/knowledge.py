@@ -13,7 +13,7 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkb.config import ARTICLE_SUFFIX
@@ -25,7 +25,7 @@ from cohortkb.operators.documents import (
     summary_document,
     union_corpus,
 )
-from cohortkb.operators.embed import Embedder, check_uniform, uniform_aggregates
+from cohortkb.operators.embed import Embedder, check_uniform
 from cohortkb.operators.stats import corpus_counts, summary_stats
 from cohortkb.session import spread, stored
 from cohortkb.sources.files import Extractor, extract_pages
@@ -117,15 +117,16 @@ def read_index(spark: SparkSession, root: str) -> DataFrame | None:
 def write_index(index: DataFrame, root: str) -> str | None:
     """Write a complete new version, check it, then publish it; returns the version path.
 
-    The index is computed once, by the write, which also gathers what the checks need. Nothing is published, and None is returned, when the index is empty; the
+    The index is computed once, by the write; the checks read the written version (one
+    aggregation). Nothing is published, and None is returned, when the index is empty; the
     job fails, publishing nothing, when embedding lengths differ or more than one embedder
     name occurs. The previous version stays readable throughout.
     """
     spark = index.sparkSession
     version_id = uuid.uuid4().hex
     target = f"{root.rstrip('/')}/versions/{version_id}"
-    written = Observation()
-    index.select(*INDEX_COLUMNS).observe(written, *uniform_aggregates()).write.mode("errorifexists").parquet(target)
+    index.select(*INDEX_COLUMNS).write.mode("errorifexists").parquet(target)
+    written = spark.read.parquet(target)
     fs, _, jvm = _fs(spark, root)
     if check_uniform(written) == (0, ""):
         fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
@@ -168,9 +169,8 @@ def build_knowledge_base(
         return None, {"all": 0}
     if pages is not None:
         unreadable = f"{root.rstrip('/')}/unreadable"
-        failed, listed = pages.filter(F.col("error").isNotNull()).select(F.col("source").alias("path"), "error"), Observation()
-        failed.observe(listed, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(unreadable)
-        log.info("%s files could not be read, see %s", listed.get["n"], unreadable)
+        pages.filter(F.col("error").isNotNull()).select(F.col("source").alias("path"), "error").write.mode("overwrite").parquet(unreadable)
+        log.info("%s files could not be read, see %s", spark.read.parquet(unreadable).count(), unreadable)
     published = spark.read.parquet(version)
     counts = {r["kind"]: r["n"] for r in corpus_counts(published).collect()}
     log.info("documents by kind: %s", counts)
@@ -204,13 +204,12 @@ def refresh_knowledge_base(
     differing = stored(compared.filter(~same).select(*CORPUS_COLUMNS, status.alias("status")), "differing")
     kept = corpus.join(old.select("doc_id", "__old_text", "embedding", "embedder"), on="doc_id").filter(same)
     fresh = embed_corpus(differing.filter(F.col("status") != "removed").select(*CORPUS_COLUMNS))
-    written = Observation()
-    index = kept.select(*INDEX_COLUMNS).unionByName(fresh).observe(written, F.count(F.lit(1)).alias("n"))
-    version = write_index(index, root)
+    version = write_index(kept.select(*INDEX_COLUMNS).unionByName(fresh), root)
     if version is None:
         return previous, {"added": 0, "changed": 0, "removed": 0, "kept": 0}
+    published = spark.read.parquet(version)
     report = {"added": 0, "changed": 0, "removed": 0}
     report.update({r["status"]: r["count"] for r in differing.groupBy("status").count().collect()})
-    report["kept"] = written.get["n"] - report["added"] - report["changed"]
+    report["kept"] = published.count() - report["added"] - report["changed"]
     log.info("refresh: %s", report)
-    return spark.read.parquet(version), report
+    return published, report
